@@ -1,0 +1,53 @@
+"""Silver and gold tables against their reference SQL, on clean and odd data."""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import assert_same_rows, spark_rows
+from conftest import duck_connection
+from estate_analytics.plans import jobs
+from estate_analytics.reference_sql import reference_sql
+
+QUERIES = [
+    ("customer_transactions", jobs.customer_transactions),
+    ("customer_feedback", jobs.customer_feedback),
+    ("property_transactions", jobs.property_transactions),
+    ("customer_spend", jobs.customer_spend),
+    ("customer_feedback_stats", jobs.customer_feedback_stats),
+    ("customer_summary", jobs.customer_summary),
+    ("property_summary", jobs.property_summary),
+    ("transaction_summary", jobs.transaction_summary),
+    ("transaction_facts", jobs.transaction_facts),
+    ("monthly_completed_kpis", jobs.monthly_completed_kpis),
+    ("revenue_summary_monthly_prop", jobs.revenue_summary_monthly_prop),
+    ("csat_prop_kpi_by_customer", jobs.csat_prop_kpi_by_customer),
+    ("csat_prop_kpi_by_transaction", jobs.csat_prop_kpi_by_transaction),
+    ("abandoned_properties", jobs.abandoned_properties),
+]
+
+
+@pytest.mark.parametrize("name,job", QUERIES, ids=[q[0] for q in QUERIES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_matches_reference_sql(spark, request, folder, name, job):
+    root = request.getfixturevalue(folder)
+    df = job(spark, root)
+    expected = duck_connection(root).execute(reference_sql(name))
+    expected_cols = [d[0] for d in expected.description]
+    assert df.columns == expected_cols
+    assert_same_rows(spark_rows(df), expected.fetchall())
+
+
+def test_month_sorted_tables_are_in_month_order(spark, odd):
+    for job, col in (
+        (jobs.revenue_summary_monthly_prop, "start_month"),
+        (jobs.abandoned_properties, "month"),
+    ):
+        months = [r[col] for r in job(spark, odd).collect()]
+        assert months == sorted(months, key=lambda m: (m is not None, m or ""))
+
+
+def test_flagship_plan_prunes_and_pushes_down(spark, sf001):
+    plan = jobs.monthly_completed_kpis(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(status), EqualTo(status,Completed)]" in plan
+    assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
