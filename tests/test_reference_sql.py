@@ -1,4 +1,4 @@
-"""Silver and gold tables against their reference SQL, on clean and odd data."""
+"""Every query with reference SQL against it, on clean and on odd data."""
 
 from __future__ import annotations
 
@@ -7,31 +7,17 @@ import pytest
 from compare import assert_same_rows, spark_rows
 from conftest import duck_connection
 from estate_analytics.plans import jobs
-from estate_analytics.reference_sql import reference_sql
-
-QUERIES = [
-    ("customer_transactions", jobs.customer_transactions),
-    ("customer_feedback", jobs.customer_feedback),
-    ("property_transactions", jobs.property_transactions),
-    ("customer_spend", jobs.customer_spend),
-    ("customer_feedback_stats", jobs.customer_feedback_stats),
-    ("customer_summary", jobs.customer_summary),
-    ("property_summary", jobs.property_summary),
-    ("transaction_summary", jobs.transaction_summary),
-    ("transaction_facts", jobs.transaction_facts),
-    ("monthly_completed_kpis", jobs.monthly_completed_kpis),
-    ("revenue_summary_monthly_prop", jobs.revenue_summary_monthly_prop),
-    ("csat_prop_kpi_by_customer", jobs.csat_prop_kpi_by_customer),
-    ("csat_prop_kpi_by_transaction", jobs.csat_prop_kpi_by_transaction),
-    ("abandoned_properties", jobs.abandoned_properties),
-]
-
-
-@pytest.mark.parametrize("name,job", QUERIES, ids=[q[0] for q in QUERIES])
+from estate_analytics.reference_sql import available, reference_sql
+
+ORDERED = {"revenue_summary_monthly_prop", "abandoned_properties"}
+NAMES = [n for n in available() if hasattr(jobs, n)]
+
+
+@pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, name, job):
+def test_matches_reference_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
-    df = job(spark, root)
+    df = getattr(jobs, name)(spark, root)
     expected = duck_connection(root).execute(reference_sql(name))
     expected_cols = [d[0] for d in expected.description]
     assert df.columns == expected_cols
