@@ -1,0 +1,87 @@
+"""A current-state table of deals kept up to date by merging batches.
+
+The table lives under one folder as a Parquet table partitioned by ``version``;
+each merge writes the next version in full and records its batch id in a small
+log table beside it. Readers take the greatest committed version. Because the
+merge rule is order-independent and idempotent (see
+:mod:`estate_analytics.operators.state`), a batch merged twice, or re-run after
+a failure between writing a version and logging it, yields the same rows; the
+log just lets a known batch be skipped without work.
+
+Old versions are kept as history; nothing here deletes files.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from estate_analytics.operators.state import DEAL_COLUMNS, current_state, merge_current_state
+
+
+class CurrentStateStore:
+    """Versioned current-state table of deals at ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.table_path = f"{self.root}/state"
+        self.log_path = f"{self.root}/batches"
+
+    # -- reading
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.log_path)
+        except AnalysisException:
+            return None
+
+    def latest_version(self) -> int | None:
+        """Greatest version recorded in the log (one driver-side scalar)."""
+        log = self._log()
+        if log is None:
+            return None
+        return log.agg(F.max("version")).first()[0]
+
+    def applied(self, batch_id: str) -> bool:
+        log = self._log()
+        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The state at ``version`` (default: latest), nine deal columns."""
+        v = self.latest_version() if version is None else version
+        if v is None:
+            raise LookupError(f"no state has been written under {self.root}")
+        return (
+            self.spark.read.parquet(self.table_path)
+            .where(F.col("version") == v)
+            .select(*DEAL_COLUMNS)
+        )
+
+    # -- writing
+
+    def _commit(self, state: DataFrame, batch_id: str) -> int:
+        latest = self.latest_version()
+        version = 0 if latest is None else latest + 1
+        state.select(*DEAL_COLUMNS).withColumn("version", F.lit(version)).write.mode(
+            "append"
+        ).partitionBy("version").parquet(self.table_path)
+        self.spark.createDataFrame(
+            [(batch_id, version)], "batch_id string, version int"
+        ).write.mode("append").parquet(self.log_path)
+        return version
+
+    def initialise(self, deals: DataFrame, batch_id: str = "initial") -> int:
+        """Build the state from ``deals`` rows (the first version)."""
+        if self.applied(batch_id):
+            return self.latest_version()
+        return self._commit(current_state(deals), batch_id)
+
+    def merge(self, batch: DataFrame, batch_id: str) -> int:
+        """Upsert ``batch`` by transaction_id; a batch id already merged is skipped."""
+        if self.applied(batch_id):
+            return self.latest_version()
+        if self.latest_version() is None:
+            return self._commit(current_state(batch), batch_id)
+        return self._commit(merge_current_state(self.read(), batch), batch_id)
