@@ -1,18 +1,20 @@
-"""A current-state table of deals kept up to date by merging batches.
+"""Tables kept up to date by merging batches, with atomic, logged commits.
 
-The table lives under one folder as a Parquet table partitioned by ``version``;
-each merge writes the next version in full and records its batch id in a small
-log table beside it. Readers take the greatest committed version. Because the
-merge rule is order-independent and idempotent (see
-:mod:`estate_analytics.operators.state`), a batch merged twice, or re-run after
-a failure between writing a version and logging it, yields the same rows; the
-log just lets a known batch be skipped without work.
+A :class:`VersionedTables` store keeps each committed version in its own
+folder (one Parquet table per name) and records the commit in a small log table
+only after every table of the version is written. Readers follow the log, so a
+crash part way through a commit leaves nothing visible; a batch id already in
+the log is skipped, so re-running a batch after a restart never applies it
+twice. Old versions are kept as history; nothing here deletes files.
 
-Old versions are kept as history; nothing here deletes files.
+:class:`CurrentStateStore` keeps the current state of each deal this way.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Mapping
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +22,13 @@ from pyspark.sql import functions as F
 from estate_analytics.operators.state import DEAL_COLUMNS, current_state, merge_current_state
 
 
-class CurrentStateStore:
-    """Versioned current-state table of deals at ``root``."""
+class VersionedTables:
+    """Named tables committed together as numbered versions under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.table_path = f"{self.root}/state"
-        self.log_path = f"{self.root}/batches"
-
-    # -- reading
+        self.log_path = f"{self.root}/commits"
 
     def _log(self) -> DataFrame | None:
         try:
@@ -37,51 +36,75 @@ class CurrentStateStore:
         except AnalysisException:
             return None
 
-    def latest_version(self) -> int | None:
-        """Greatest version recorded in the log (one driver-side scalar)."""
+    def latest(self) -> tuple[int, str] | None:
+        """(version, folder) of the newest commit, or None before the first."""
         log = self._log()
         if log is None:
             return None
-        return log.agg(F.max("version")).first()[0]
+        row = log.orderBy(F.col("version").desc()).select("version", "folder").first()
+        return None if row is None else (row["version"], row["folder"])
 
     def applied(self, batch_id: str) -> bool:
         log = self._log()
         return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The state at ``version`` (default: latest), nine deal columns."""
-        v = self.latest_version() if version is None else version
-        if v is None:
-            raise LookupError(f"no state has been written under {self.root}")
-        return (
-            self.spark.read.parquet(self.table_path)
-            .where(F.col("version") == v)
-            .select(*DEAL_COLUMNS)
-        )
-
-    # -- writing
-
-    def _commit(self, state: DataFrame, batch_id: str) -> int:
-        latest = self.latest_version()
-        version = 0 if latest is None else latest + 1
-        state.select(*DEAL_COLUMNS).withColumn("version", F.lit(version)).write.mode(
-            "append"
-        ).partitionBy("version").parquet(self.table_path)
+    def read(self, name: str) -> DataFrame:
+        latest = self.latest()
+        if latest is None:
+            raise LookupError(f"nothing has been committed under {self.root}")
+        return self.spark.read.parquet(f"{latest[1]}/{name}")
+
+    def commit(self, tables: Mapping[str, DataFrame | Callable], batch_id: str) -> int:
+        """Write every table to a fresh folder, then log the version.
+
+        A value may be a function of the tables already written in this version
+        (read back from storage), so a table derived from another is computed
+        from the stored rows instead of re-running the other's plan.
+        """
+        latest = self.latest()
+        version = 0 if latest is None else latest[0] + 1
+        folder = f"{self.root}/versions/{version:08d}-{uuid.uuid4().hex}"
+        written: dict[str, DataFrame] = {}
+        for name, table in tables.items():
+            df = table(written) if callable(table) else table
+            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+            written[name] = self.spark.read.parquet(f"{folder}/{name}")
         self.spark.createDataFrame(
-            [(batch_id, version)], "batch_id string, version int"
+            [(batch_id, version, folder)], "batch_id string, version int, folder string"
         ).write.mode("append").parquet(self.log_path)
         return version
 
+
+class CurrentStateStore:
+    """The current state of each deal, merged batch by batch."""
+
+    TABLE = "state"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.tables = VersionedTables(spark, root)
+
+    def latest_version(self) -> int | None:
+        latest = self.tables.latest()
+        return None if latest is None else latest[0]
+
+    def read(self) -> DataFrame:
+        return self.tables.read(self.TABLE).select(*DEAL_COLUMNS)
+
     def initialise(self, deals: DataFrame, batch_id: str = "initial") -> int:
-        """Build the state from ``deals`` rows (the first version)."""
-        if self.applied(batch_id):
+        """Build the first version from ``deals`` rows."""
+        if self.tables.applied(batch_id):
             return self.latest_version()
-        return self._commit(current_state(deals), batch_id)
-
-    def merge(self, batch: DataFrame, batch_id: str) -> int:
-        """Upsert ``batch`` by transaction_id; a batch id already merged is skipped."""
-        if self.applied(batch_id):
+        return self.tables.commit({self.TABLE: current_state(deals)}, batch_id)
+
+    def merge(
+        self, batch: DataFrame, batch_id: str, extra: Mapping[str, DataFrame | Callable] | None = None
+    ) -> int:
+        """Upsert ``batch`` by transaction_id; a batch id already merged is
+        skipped. ``extra`` tables are committed in the same version."""
+        if self.tables.applied(batch_id):
             return self.latest_version()
         if self.latest_version() is None:
-            return self._commit(current_state(batch), batch_id)
-        return self._commit(merge_current_state(self.read(), batch), batch_id)
+            new_state = current_state(batch)
+        else:
+            new_state = merge_current_state(self.read(), batch)
+        return self.tables.commit({self.TABLE: new_state, **(extra or {})}, batch_id)
