@@ -4,18 +4,21 @@ returns the lazy result DataFrame of one report. Nothing is collected."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estate_analytics.operators import (
     comments,
     distribution,
     gold,
+    graph,
     insights,
     kpis,
+    models,
     quality,
     silver,
     state,
 )
-from estate_analytics.schemas import ALL_TABLES, RAW_TABLES
+from estate_analytics.schemas import ALL_TABLES, COMPLETED, RAW_TABLES
 from estate_analytics.sources.tables import load_tables, table_path
 
 
@@ -330,3 +333,29 @@ def approx_completion_days_quantiles(spark: SparkSession, root: str) -> DataFram
 
 def approx_valuation_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return distribution.approx_valuation_quantiles(load_tables(spark, root).homes)
+
+
+# ---------------------------------------------------------------- graphs
+
+def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return graph.customer_identity_resolution(spark, load_tables(spark, root).customers)
+
+
+def customer_property_components(spark: SparkSession, root: str) -> DataFrame:
+    completed = _current(spark, root).where(F.col("status") == COMPLETED)
+    return graph.customer_property_components(spark, completed)
+
+
+# ---------------------------------------------------------------- models
+
+def abandonment_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return models.abandonment_risk(_current(spark, root), t.homes, t.customers)
+
+
+def completion_days_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.completion_days(_current(spark, root), load_tables(spark, root).homes)
+
+
+def comment_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.fill_missing_scores(load_tables(spark, root).csat)
