@@ -131,8 +131,8 @@ def abandonment_risk(
 ) -> DataFrame:
     """Every open deal (Started, Under Offer) with its probability of abandonment.
 
-    The buyer's region and channel added nothing on held-out deals, so
-    ``customers`` is accepted but its join is skipped."""
+    The model uses the deal and its home only; ``customers`` is accepted so
+    callers can pass the buyer table, but it is not joined."""
     fitted = fit_abandonment_model(current, homes, customers)
     open_deals = _deal_features(current.where(F.col("status").isin(*OPEN_STATUSES)), homes, None)
     return abandonment_probability(fitted, open_deals)
