@@ -22,18 +22,18 @@ def comment_word_frequencies(csat: DataFrame) -> DataFrame:
     """Per (band, word): occurrences in the band's comments and the number of
     comments containing the word, over distinct surveys with a valid score.
 
-    Each comment is exploded once over its distinct words, counting a word's
-    occurrences inside the comment, so one aggregation yields both figures.
+    Each comment's words are exploded once with their positions; a word counts
+    towards ``num_comments`` at its first position in the comment only, so one
+    aggregation yields both figures with built-in, code-generated expressions.
     """
     rows = (
         csat.dropDuplicates()
         .where(F.col("score").between(1, 5) & F.col("comment").isNotNull())
         .select(score_band().alias("band"), words("comment").alias("_words"))
     )
-    exploded = rows.select(
-        "band", "_words", F.explode(F.array_distinct("_words")).alias("word")
-    ).withColumn("_occ", F.size(F.filter("_words", lambda w: w == F.col("word"))))
+    exploded = rows.select("band", "_words", F.posexplode("_words").alias("_pos", "word"))
+    first_here = F.array_position("_words", F.col("word")) == F.col("_pos") + 1
     return exploded.groupBy("band", "word").agg(
-        F.sum("_occ").cast("bigint").alias("num_occurrences"),
-        F.count(F.lit(1)).alias("num_comments"),
+        F.count(F.lit(1)).alias("num_occurrences"),
+        F.count(F.when(first_here, 1)).alias("num_comments"),
     )

@@ -60,12 +60,18 @@ def component_labels(spark: SparkSession, nodes: DataFrame, edges: DataFrame) ->
     loops and repeats allowed). Nodes without edges are their own component.
     """
     checkpoint_root(spark)
-    current = _canonical(edges).checkpoint()
+    current = _canonical(edges)
     for _ in range(MAX_ROUNDS):
         after = _canonical(_small_star(_large_star(current))).checkpoint()
+        # Edge sets differ when some edge is in exactly one of them.
         changed = (
-            after.join(current, ["u", "v"], "left_anti").limit(1).count()
-            + current.join(after, ["u", "v"], "left_anti").limit(1).count()
+            after.select("u", "v", F.lit(1).alias("_side"))
+            .unionByName(current.select("u", "v", F.lit(2).alias("_side")))
+            .groupBy("u", "v")
+            .agg(F.sum("_side").alias("_sides"))
+            .where(F.col("_sides") != 3)
+            .limit(1)
+            .count()
         )
         current = after
         if changed == 0:

@@ -340,18 +340,46 @@ def region_type_status_cube(current: DataFrame, homes: DataFrame) -> DataFrame:
 
 def property_resale_chains(current: DataFrame) -> DataFrame:
     """Each completed purchase with the previous completed purchase of the same
-    home (by completion date, then transaction id) and the days between them."""
-    done = _completed_with_date(current).where(F.col("property_id").isNotNull())
-    w = Window.partitionBy("property_id").orderBy("_done_on", "transaction_id")
-    prev_date = F.lag("_done_on").over(w)
-    return done.select(
+    home (by completion date, then transaction id) and the days between them.
+
+    A window over a whole property would put a very busy property in one task,
+    so each property's history is cut into ordered chunks (one completion day
+    and the first two characters of the transaction id; both order the same way
+    as the purchases). The previous purchase is found inside the chunk, and for
+    the first purchase of a chunk it is the last one of the chunk before, found
+    by a window over one row per chunk.
+    """
+    done = (
+        _completed_with_date(current)
+        .where(F.col("property_id").isNotNull())
+        .select(
+            "property_id",
+            "transaction_id",
+            "customer_id",
+            F.col("_done_on").alias("completion_date"),
+            F.substring("transaction_id", 1, 2).alias("_prefix"),
+        )
+    )
+    chunk = ["property_id", "completion_date", "_prefix"]
+    inside = Window.partitionBy(*chunk).orderBy("transaction_id")
+    within = done.select(
+        *done.columns,
+        F.lag(F.struct("transaction_id", "customer_id", "completion_date")).over(inside).alias("_prev_in"),
+    )
+    last_of_chunk = done.groupBy(*chunk).agg(
+        F.max(F.struct("transaction_id", "customer_id", "completion_date")).alias("_last")
+    )
+    chunks_in_order = Window.partitionBy("property_id").orderBy("completion_date", "_prefix")
+    before_chunk = last_of_chunk.select(*chunk, F.lag("_last").over(chunks_in_order).alias("_prev_chunk"))
+    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_chunk"))
+    return within.join(before_chunk, chunk, "left").select(
         "property_id",
         "transaction_id",
         "customer_id",
-        F.col("_done_on").alias("completion_date"),
-        F.lag("transaction_id").over(w).alias("prev_transaction_id"),
-        F.lag("customer_id").over(w).alias("prev_customer_id"),
-        days_between(F.col("_done_on"), prev_date).alias("days_since_prev"),
+        "completion_date",
+        prev["transaction_id"].alias("prev_transaction_id"),
+        prev["customer_id"].alias("prev_customer_id"),
+        days_between(F.col("completion_date"), prev["completion_date"]).alias("days_since_prev"),
     )
 
 
