@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estate_analytics.functions.dates import date_lit, days_between, is_iso_date, parse_iso_date
-from estate_analytics.functions.metrics import count_where, flag
+from estate_analytics.functions.dates import date_lit, days_between, parse_iso_date
+from estate_analytics.functions.metrics import count_where, flag, percentage
 from estate_analytics.schemas import (
     ABANDONED,
     COMPLETED,
@@ -430,3 +430,26 @@ def valuation_outliers(
     return homes.where(v.isNotNull() & ((v < low) | (v > high))).select(
         "property_id", "address", "property_type", "region", "valuation"
     )
+
+
+def survey_arrival_latency(csat: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """How long surveys take to reach the business, by survey month.
+
+    Over distinct survey rows: responses, mean and greatest delay from the
+    survey date (midnight UTC) to ``received_at`` in hours, and how many arrived
+    more than ``late_after_days`` days after the survey date, with their share.
+    A rising share shows the feed falling behind before any report goes stale.
+    """
+    seconds = F.unix_timestamp("received_at") - F.unix_timestamp(F.to_timestamp("survey_date"))
+    rows = csat.dropDuplicates().withColumn("_delay_h", seconds / F.lit(3600.0))
+    late = F.col("_delay_h") > F.lit(24.0 * late_after_days)
+    return (
+        rows.groupBy(F.date_format("survey_date", "yyyy-MM").alias("survey_month"))
+        .agg(
+            F.count(F.lit(1)).alias("num_responses"),
+            F.avg("_delay_h").alias("avg_delay_hours"),
+            F.max("_delay_h").alias("max_delay_hours"),
+            count_where(late).alias("num_late"),
+        )
+        .withColumn("late_pct", percentage("num_late", "num_responses"))
+    )

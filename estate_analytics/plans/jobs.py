@@ -230,6 +230,10 @@ def valuation_outliers(spark: SparkSession, root: str) -> DataFrame:
     return quality.valuation_outliers(load_tables(spark, root).homes)
 
 
+def survey_arrival_latency(spark: SparkSession, root: str) -> DataFrame:
+    return quality.survey_arrival_latency(load_tables(spark, root).csat)
+
+
 # ---------------------------------------------------------------- insights
 
 def cross_region_moves(spark: SparkSession, root: str) -> DataFrame:

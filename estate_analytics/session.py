@@ -25,13 +25,16 @@ RECOMMENDED_CONF: dict[str, str] = {
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = None,
     app_name: str = "estate-analytics",
     shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """A session with :data:`RECOMMENDED_CONF`; on a cluster, pass the master URL."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """A session with :data:`RECOMMENDED_CONF`. ``master`` is left to
+    ``spark-submit`` when not given."""
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

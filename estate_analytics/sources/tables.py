@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estate_analytics.schemas import ALL_TABLES
+from estate_analytics.schemas import ALL_TABLES, TABLE_DDL, schema_of
 
 
 def table_path(root: str, name: str) -> str:
@@ -32,22 +31,15 @@ def _local(path: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One Parquet table. Column pruning and filters reach the scan lazily."""
-    return spark.read.parquet(table_path(root, name))
+    """One Parquet table. Column pruning and filters reach the scan lazily.
 
-
-@dataclass(frozen=True)
-class Tables:
-    """The five input tables of one extract, bound lazily to their files."""
-
-    customers: DataFrame
-    homes: DataFrame
-    deals: DataFrame
-    csat: DataFrame
-    solicitor_teams: DataFrame
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return getattr(self, name)
+    A delivered table is read with its declared schema, which skips schema
+    inference from the file footers.
+    """
+    reader = spark.read
+    if name in TABLE_DDL:
+        reader = reader.schema(schema_of(name))
+    return reader.parquet(table_path(root, name))
 
 
 class LazyTables:
