@@ -30,11 +30,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a node to the node's least neighbour."""
     d = _both_ways(edges)
     low = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (
-        d.join(low, "u")
-        .where(F.col("v") > F.col("u"))
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .distinct()
+    return d.join(low, "u").where(F.col("v") > F.col("u")).select(
+        F.col("v").alias("u"), F.col("m").alias("v")
     )
 
 
@@ -44,15 +41,34 @@ def _small_star(edges: DataFrame) -> DataFrame:
     low = d.groupBy("u").agg(F.min("v").alias("m"))
     neighbours = d.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     selves = low.select("u", F.col("m").alias("v"))
-    return neighbours.unionByName(selves).where(F.col("u") != F.col("v")).distinct()
+    return neighbours.unionByName(selves)
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
+    """Each undirected edge once, as (greater, lesser), without self loops."""
     return edges.select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
     ).where(F.col("u") != F.col("v")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when canonical edges form stars around their least node: every
+    greater endpoint has exactly one edge and is never a lesser endpoint.
+
+    This is exactly the fixed point of the rounds, so it decides convergence
+    with one aggregation instead of comparing successive edge sets.
+    """
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("as_u"), F.lit(0).alias("as_v")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("as_u"), F.lit(1).alias("as_v"))
+    )
+    broken = (
+        ends.groupBy("node")
+        .agg(F.sum("as_u").alias("nu"), F.sum("as_v").alias("nv"))
+        .where((F.col("nu") > 1) | ((F.col("nu") >= 1) & (F.col("nv") >= 1)))
+    )
+    return broken.limit(1).count() == 0
+
+
 def component_labels(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: the least node of each node's connected component.
 
@@ -60,22 +76,11 @@ def component_labels(spark: SparkSession, nodes: DataFrame, edges: DataFrame) ->
     loops and repeats allowed). Nodes without edges are their own component.
     """
     checkpoint_root(spark)
-    current = _canonical(edges)
+    current = _canonical(edges).checkpoint()
     for _ in range(MAX_ROUNDS):
-        after = _canonical(_small_star(_large_star(current))).checkpoint()
-        # Edge sets differ when some edge is in exactly one of them.
-        changed = (
-            after.select("u", "v", F.lit(1).alias("_side"))
-            .unionByName(current.select("u", "v", F.lit(2).alias("_side")))
-            .groupBy("u", "v")
-            .agg(F.sum("_side").alias("_sides"))
-            .where(F.col("_sides") != 3)
-            .limit(1)
-            .count()
-        )
-        current = after
-        if changed == 0:
+        if _is_star_forest(current):
             break
+        current = _canonical(_small_star(_large_star(current))).checkpoint()
     else:
         raise RuntimeError("connected components did not converge")
     # Converged: every edge joins a node to the least node of its component.
