@@ -22,11 +22,6 @@ def parse_iso_date(c: Column | str) -> Column:
     return F.when(text.rlike(ISO_DATE_REGEX), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def is_iso_date(c: Column | str) -> Column:
-    """True when the text parses by :func:`parse_iso_date`, else false (never null)."""
-    return F.coalesce(parse_iso_date(c).isNotNull(), F.lit(False))
-
-
 def month_label(c: Column | str) -> Column:
     """Month of a date as ``yyyy-MM`` text, which sorts chronologically."""
     return F.date_format(_col(c), MONTH_FORMAT)

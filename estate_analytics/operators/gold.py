@@ -72,21 +72,6 @@ def _satisfaction(
     )
 
 
-def satisfaction_by(feedback: DataFrame, key: str | Column, name: str | None = None) -> DataFrame:
-    """Satisfaction metrics of survey rows grouped by one column: responses,
-    mean non-null score, scores of exactly 5 and their share in percent."""
-    key_col = F.col(key) if isinstance(key, str) else key
-    out_name = name or (key if isinstance(key, str) else "key")
-    stats = feedback.select(key_col.alias(out_name), F.col("score"))
-    per_key = stats.groupBy(out_name).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(F.col("score").cast("bigint")).alias("score_sum"),
-        F.count("score").alias("score_count"),
-        F.count(F.when(F.col("score") == 5, 1)).alias("n_perfect"),
-    )
-    return _satisfaction(per_key, out_name)
-
-
 def csat_prop_kpi(
     csat: DataFrame,
     deals: DataFrame,

@@ -7,8 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LAYERS = ("bronze", "silver", "gold", "reports", "quarantine", "clean")
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -32,10 +30,6 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def row_counts(spark: SparkSession, written: list[tuple[str, str]]) -> DataFrame:
     """``table_name, num_rows`` of tables already written, read back from storage.
 
