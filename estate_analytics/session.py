@@ -24,6 +24,35 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+# Target bytes per task: large enough to amortise task start-up, small enough
+# that a sort or hash aggregate of one partition stays in executor memory.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 200_000
+
+
+def cluster_conf(input_bytes: int, cores: int) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of Parquet on ``cores``
+    executor cores.
+
+    Scans split files into ~256 MB tasks. Shuffles start with one partition per
+    256 MB of input (at least three waves of tasks, at most
+    :data:`MAX_SHUFFLE_PARTITIONS`, beyond which shuffle bookkeeping costs more
+    than it saves); adaptive execution then merges partitions that turn out
+    small and splits skewed ones, so the initial number only has to be large
+    enough.
+    """
+    wanted = -(-input_bytes // TARGET_PARTITION_BYTES)
+    partitions = max(3 * cores, min(wanted, MAX_SHUFFLE_PARTITIONS))
+    size = str(TARGET_PARTITION_BYTES)
+    return {
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * TARGET_PARTITION_BYTES),
+    }
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "estate-analytics",
