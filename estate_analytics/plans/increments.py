@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.operators.state import DEAL_COLUMNS, current_state, merge_current_state
+from estate_analytics.operators.state import DEAL_COLUMNS, current_state
 
 
 class VersionedTables:
@@ -36,6 +36,15 @@ class VersionedTables:
         except AnalysisException:
             return None
 
+    def commits(self) -> list[tuple[int, str, str, list[str]]]:
+        """(version, folder, kind, table names) of every commit, oldest first.
+        One small row per commit is read; no data."""
+        log = self._log()
+        if log is None:
+            return []
+        rows = log.select("version", "folder", "kind", "tables").orderBy("version").collect()
+        return [(r["version"], r["folder"], r["kind"], r["tables"].split(",")) for r in rows]
+
     def latest(self) -> tuple[int, str] | None:
         """(version, folder) of the newest commit, or None before the first."""
         log = self._log()
@@ -54,7 +63,9 @@ class VersionedTables:
             raise LookupError(f"nothing has been committed under {self.root}")
         return self.spark.read.parquet(f"{latest[1]}/{name}")
 
-    def commit(self, tables: Mapping[str, DataFrame | Callable], batch_id: str) -> int:
+    def commit(
+        self, tables: Mapping[str, DataFrame | Callable], batch_id: str, kind: str = "full"
+    ) -> int:
         """Write every table to a fresh folder, then log the version.
 
         A value may be a function of the tables already written in this version
@@ -70,31 +81,58 @@ class VersionedTables:
             df.write.mode("overwrite").parquet(f"{folder}/{name}")
             written[name] = self.spark.read.parquet(f"{folder}/{name}")
         self.spark.createDataFrame(
-            [(batch_id, version, folder)], "batch_id string, version int, folder string"
+            [(batch_id, version, folder, kind, ",".join(tables))],
+            "batch_id string, version int, folder string, kind string, tables string",
         ).write.mode("append").parquet(self.log_path)
         return version
 
 
 class CurrentStateStore:
-    """The current state of each deal, merged batch by batch."""
+    """The current state of each deal, kept as a base plus appended deltas.
+
+    A merge appends the batch as a delta, so its cost grows with the batch, not
+    with the state. Because the current-state rule is an associative, idempotent
+    ``max``, the state is the current state of the base and all later deltas
+    together; every ``compact_every`` deltas that union is written as a new
+    base, which bounds the work of a read. A delta repeats nothing that a replay
+    could double: a batch id already logged is skipped, and re-adding rows
+    already merged would not change the result anyway.
+    """
 
     TABLE = "state"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 8):
+        self.spark = spark
         self.tables = VersionedTables(spark, root)
+        self.compact_every = compact_every
 
     def latest_version(self) -> int | None:
         latest = self.tables.latest()
         return None if latest is None else latest[0]
 
+    def _live(self) -> tuple[list[str], list[tuple[int, str, str, list[str]]]]:
+        """State folders of the last base and the deltas after it."""
+        commits = self.tables.commits()
+        bases = [i for i, c in enumerate(commits) if c[2] == "base"]
+        live = commits[bases[-1]:] if bases else commits
+        return [f"{c[1]}/{self.TABLE}" for c in live], commits
+
     def read(self) -> DataFrame:
-        return self.tables.read(self.TABLE).select(*DEAL_COLUMNS)
+        paths, _ = self._live()
+        if not paths:
+            raise LookupError(f"nothing has been committed under {self.tables.root}")
+        rows = self.spark.read.parquet(*paths).select(*DEAL_COLUMNS)
+        return rows if len(paths) == 1 else current_state(rows)
+
+    def read_table(self, name: str) -> DataFrame:
+        """Another table committed with the state (the latest version of it)."""
+        return self.tables.read(name)
 
     def initialise(self, deals: DataFrame, batch_id: str = "initial") -> int:
-        """Build the first version from ``deals`` rows."""
+        """Write ``deals`` rows as the first base."""
         if self.tables.applied(batch_id):
             return self.latest_version()
-        return self.tables.commit({self.TABLE: current_state(deals)}, batch_id)
+        return self.tables.commit({self.TABLE: current_state(deals)}, batch_id, kind="base")
 
     def merge(
         self, batch: DataFrame, batch_id: str, extra: Mapping[str, DataFrame | Callable] | None = None
@@ -103,8 +141,23 @@ class CurrentStateStore:
         skipped. ``extra`` tables are committed in the same version."""
         if self.tables.applied(batch_id):
             return self.latest_version()
-        if self.latest_version() is None:
-            new_state = current_state(batch)
-        else:
-            new_state = merge_current_state(self.read(), batch)
-        return self.tables.commit({self.TABLE: new_state, **(extra or {})}, batch_id)
+        first = self.latest_version() is None
+        version = self.tables.commit(
+            {self.TABLE: current_state(batch.select(*DEAL_COLUMNS)), **(extra or {})},
+            batch_id,
+            kind="base" if first else "delta",
+        )
+        paths, _ = self._live()
+        if len(paths) > self.compact_every:
+            self.compact()
+        return version
+
+    def compact(self) -> int:
+        """Write the current state as a new base, carrying the other tables of
+        the latest version along unchanged."""
+        _, commits = self._live()
+        folder, names = commits[-1][1], commits[-1][3]
+        carried = {n: self.spark.read.parquet(f"{folder}/{n}") for n in names if n != self.TABLE}
+        return self.tables.commit(
+            {self.TABLE: self.read(), **carried}, f"compact-{commits[-1][0]}", kind="base"
+        )

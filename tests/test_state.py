@@ -53,3 +53,18 @@ def test_store_skips_a_batch_merged_twice(spark, sf001):
     assert store.merge(deals.where(~split), "day-1") == 1
     assert store.read().columns == list(DEAL_COLUMNS)
     assert_same_rows(spark_rows(store.read()), spark_rows(current_state(deals)))
+
+
+def test_store_compacts_deltas_without_changing_the_state(spark, odd):
+    deals = read_table(spark, odd, "deals")
+    # Ten batches by the last hex digit of the id, merged into a store that
+    # compacts after every three deltas.
+    store = CurrentStateStore(spark, tempfile.mkdtemp(prefix="estate-test-state-"), compact_every=3)
+    digits = "0123456789"
+    for d in digits:
+        store.merge(deals.where(F.substring("transaction_id", -1, 1) == d), f"digit-{d}")
+    rest = deals.where(~F.substring("transaction_id", -1, 1).isin(*digits))
+    store.merge(rest, "rest")
+    kinds = [c[2] for c in store.tables.commits()]
+    assert kinds.count("base") >= 3
+    assert_same_rows(spark_rows(store.read()), spark_rows(current_state(deals)))
