@@ -189,14 +189,13 @@ def daily_refresh(
     layout = Layout(out_root)
     bronze_root, silver_root = layout.layer("bronze"), layout.layer("silver")
     gold_root, reports_root = layout.layer("gold"), layout.layer("reports")
-    counts: dict[str, DataFrame] = {}
 
     def run(layer: str, inputs: dict[str, DataFrame | None], step) -> None:
         if LAYER_ORDER.index(layer) < LAYER_ORDER.index(start_from):
             return
         _gate(spark, layer, inputs)
         try:
-            counts[layer] = step()
+            step().collect()
         except LayerFailed:
             raise
         except Exception as err:
@@ -229,3 +228,14 @@ def daily_refresh(
         + [(n, f"{reports_root}/{n}") for n in REPORT_TABLES]
     )
     return row_counts(spark, written)
+
+
+def load_with_quarantine(
+    spark: SparkSession, valid: DataFrame, rejected: DataFrame, bronze_path: str, quarantine_path: str
+) -> DataFrame:
+    """Write validated rows to bronze and rejected rows (with ``reason``) to a
+    quarantine table; ``table_name, num_rows`` of both. Every input row lands in
+    exactly one of them, since the split is on whether a reason exists."""
+    write_parquet(valid, bronze_path)
+    write_parquet(rejected, quarantine_path)
+    return row_counts(spark, [("bronze", bronze_path), ("quarantine", quarantine_path)])

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.operators import quality
-from estate_analytics.plans import refresh
+from estate_analytics.plans import jobs, refresh
+from estate_analytics.plans.increments import CurrentStateStore
 from estate_analytics.schemas import ALL_TABLES
 from estate_analytics.session import new_run_dir
 from estate_analytics.sources.layers import Layout, write_parquet
@@ -67,3 +68,95 @@ def dedupe_exact_rows(spark: SparkSession, root: str) -> DataFrame:
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+# ---------------------------------------------------------------- published tables
+
+def _publish(spark: SparkSession, layer: str, name: str, df: DataFrame, order_by: str | None = None) -> DataFrame:
+    """Write ``df`` as table ``name`` of ``layer`` in a fresh run folder and
+    return the stored table (in ``order_by`` order when given: files keep the
+    order they were written in, but a scan may read them in any order)."""
+    path = Layout(new_run_dir(spark, layer)).table(layer, name)
+    write_parquet(df, path)
+    stored = spark.read.parquet(path)
+    return stored.orderBy(F.col(order_by).asc_nulls_first()) if order_by else stored
+
+
+def customer_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, "silver", "customer_transactions", jobs.customer_transactions(spark, root))
+
+
+def customer_feedback(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, "silver", "customer_feedback", jobs.customer_feedback(spark, root))
+
+
+def property_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, "silver", "property_transactions", jobs.property_transactions(spark, root))
+
+
+def customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, "silver", "customer_summary", jobs.customer_summary(spark, root))
+
+
+def property_summary(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, "silver", "property_summary", jobs.property_summary(spark, root))
+
+
+def transaction_summary(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, "silver", "transaction_summary", jobs.transaction_summary(spark, root))
+
+
+def transaction_facts(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, "silver", "transaction_facts", jobs.transaction_facts(spark, root))
+
+
+def monthly_completed_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, "gold", "monthly_completed_kpis", jobs.monthly_completed_kpis(spark, root))
+
+
+def revenue_summary_monthly_prop(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(
+        spark, "gold", "revenue_summary_monthly_prop",
+        jobs.revenue_summary_monthly_prop(spark, root), order_by="start_month",
+    )
+
+
+def csat_prop_kpi_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, "gold", "csat_prop_kpi", jobs.csat_prop_kpi_by_customer(spark, root))
+
+
+def abandoned_properties(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(
+        spark, "gold", "abandoned_properties", jobs.abandoned_properties(spark, root), order_by="month"
+    )
+
+
+def quarantine_invalid_deals(spark: SparkSession, root: str) -> DataFrame:
+    """Validate deal rows: valid ones to bronze, the rest to quarantine with
+    their first broken rule; returns the quarantine table."""
+    layout = Layout(new_run_dir(spark, "deal-quarantine"))
+    valid, rejected = quality.quarantine_invalid_deals(load_tables(spark, root).deals)
+    refresh.load_with_quarantine(
+        spark, valid, rejected, layout.table("bronze", "deals"), layout.table("quarantine", "deals")
+    ).collect()
+    return spark.read.parquet(layout.table("quarantine", "deals"))
+
+
+def quarantine_invalid_surveys(spark: SparkSession, root: str) -> DataFrame:
+    """Validate surveys against their deals: valid ones to bronze, the rest to
+    quarantine with their first broken rule; returns the quarantine table."""
+    layout = Layout(new_run_dir(spark, "survey-quarantine"))
+    t = load_tables(spark, root)
+    valid, rejected = quality.quarantine_invalid_surveys(t.csat, t.deals)
+    refresh.load_with_quarantine(
+        spark, valid, rejected, layout.table("bronze", "csat"), layout.table("quarantine", "csat")
+    ).collect()
+    return spark.read.parquet(layout.table("quarantine", "csat"))
+
+
+def deal_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the delivered deal rows into a fresh current-state table keyed by
+    transaction_id and return the table."""
+    store = CurrentStateStore(spark, new_run_dir(spark, "deal-state"))
+    store.merge(load_tables(spark, root).deals, "delivered")
+    return store.read()

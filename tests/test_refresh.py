@@ -126,3 +126,24 @@ def test_exported_csv_reads_back_as_the_report(spark, odd):
         assert back.columns == df.columns
         assert counts[name] == df.count()
         assert_same_rows(spark_rows(back), spark_rows(df))
+
+
+def test_quarantine_splits_every_row_exactly_once(spark, odd):
+    out = _fresh()
+    deals, csat = read_table(spark, odd, "deals"), read_table(spark, odd, "csat")
+    for rows, (valid, rejected) in (
+        (deals, quality.quarantine_invalid_deals(deals)),
+        (csat, quality.quarantine_invalid_surveys(csat, deals)),
+    ):
+        name = "deals" if "updated_at" in rows.columns else "csat"
+        counts = dict(
+            refresh.load_with_quarantine(
+                spark, valid, rejected, f"{out}/bronze/{name}", f"{out}/quarantine/{name}"
+            ).collect()
+        )
+        assert counts["bronze"] + counts["quarantine"] == rows.count()
+        both = spark.read.parquet(f"{out}/bronze/{name}").unionByName(
+            spark.read.parquet(f"{out}/quarantine/{name}").drop("reason")
+        )
+        assert _same_multiset(rows, both)
+        assert spark.read.parquet(f"{out}/quarantine/{name}").where(F.col("reason").isNull()).count() == 0
