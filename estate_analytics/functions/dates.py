@@ -32,6 +32,17 @@ def days_between(end: Column | str, start: Column | str) -> Column:
     return F.datediff(_col(end), _col(start))
 
 
+def utc_midnight_seconds(c: Column | str) -> Column:
+    """Seconds since the epoch at 00:00 UTC of a date, whatever the session's
+    time zone (casting a date to a timestamp would use the session's zone)."""
+    return F.unix_date(_col(c)).cast("long") * F.lit(86400)
+
+
+def utc_midnight(c: Column | str) -> Column:
+    """The instant 00:00 UTC of a date, as a timestamp."""
+    return F.timestamp_seconds(utc_midnight_seconds(c))
+
+
 def date_lit(value: dt.date | str) -> Column:
     """A date literal; accepts a ``date`` or ISO text."""
     if isinstance(value, str):

@@ -67,7 +67,7 @@ def _deal_features(current: DataFrame, homes: DataFrame, customers: DataFrame |
             "log_valuation": F.log1p(F.coalesce("home_valuation", F.lit(0.0))),
             "has_valuation": F.col("home_valuation").isNotNull().cast("double"),
             "start_month_of_year": F.month("start_date").cast("string"),
-            "start_day": F.datediff("start_date", F.lit("2000-01-01")).cast("double"),
+            "start_day": F.unix_date("start_date").cast("double"),
         }
     )
 

@@ -16,7 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estate_analytics.functions.dates import date_lit, days_between, parse_iso_date
+from estate_analytics.functions.dates import (
+    date_lit,
+    days_between,
+    parse_iso_date,
+    utc_midnight_seconds,
+)
 from estate_analytics.functions.metrics import count_where, flag, percentage
 from estate_analytics.schemas import (
     ABANDONED,
@@ -440,7 +445,7 @@ def survey_arrival_latency(csat: DataFrame, late_after_days: int = 7) -> DataFra
     more than ``late_after_days`` days after the survey date, with their share.
     A rising share shows the feed falling behind before any report goes stale.
     """
-    seconds = F.unix_timestamp("received_at") - F.unix_timestamp(F.to_timestamp("survey_date"))
+    seconds = F.unix_seconds(F.col("received_at")) - utc_midnight_seconds("survey_date")
     rows = csat.dropDuplicates().withColumn("_delay_h", seconds / F.lit(3600.0))
     late = F.col("_delay_h") > F.lit(24.0 * late_after_days)
     return (

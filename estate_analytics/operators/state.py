@@ -3,7 +3,9 @@
 Deal rows arrive out of order (an earlier state can be delivered after the
 final one), so the current state is chosen by content, never by arrival: the
 greatest ``updated_at``, then the greatest status, completion date and stage in
-code-point order, nulls lowest. Rows tied on all four are identical repeats.
+code-point order, nulls lowest. Rows tied on all four are normally identical
+repeats; should they differ, the greatest customer id, property id, solicitor
+and start date decide in that order, so the same row is always chosen.
 
 The choice is a ``max`` over a struct whose leading fields are those keys, so it
 is one aggregation with map-side partial aggregation, is associative, and gives
@@ -28,8 +30,8 @@ DEAL_COLUMNS = (
     "updated_at",
 )
 
-# Order in which rows of one transaction are compared; the rest break no ties
-# but keep the chosen row whole.
+# Order in which rows of one transaction are compared; the remaining columns
+# follow in the struct, breaking any tie left and keeping the chosen row whole.
 PRECEDENCE = ("updated_at", "status", "completion_date", "current_stage")
 _REST = tuple(c for c in DEAL_COLUMNS if c not in PRECEDENCE and c != "transaction_id")
 
