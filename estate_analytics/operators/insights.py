@@ -403,3 +403,17 @@ def audit_sample(current: DataFrame, fraction: float = 0.01, seed: int = 7) -> D
     scale = 1_000_000
     draw = F.pmod(F.xxhash64(F.col("transaction_id"), F.lit(seed)), F.lit(scale))
     return current.where(draw < F.lit(int(round(fraction * scale))))
+
+
+def completion_time_trend(current: DataFrame) -> DataFrame:
+    """How long completed deals took, by the month they completed: deals, mean,
+    shortest and longest days from start (completions dated before their start
+    are left out as data errors)."""
+    done = _completed_with_date(current).where(F.col("_done_on") >= F.col("start_date"))
+    days = days_between("_done_on", "start_date")
+    return done.groupBy(month_label("_done_on").alias("completion_month")).agg(
+        F.count(F.lit(1)).alias("num_completed"),
+        F.avg(days).alias("avg_days"),
+        F.min(days).alias("min_days"),
+        F.max(days).alias("max_days"),
+    )

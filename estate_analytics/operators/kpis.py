@@ -136,3 +136,47 @@ def stage_bottlenecks(deals: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataF
             F.max(age).alias("max_age_days"),
         )
     )
+
+
+def team_performance(
+    deals: DataFrame, csat: DataFrame, customers: DataFrame, teams: DataFrame
+) -> DataFrame:
+    """Solicitor performance rolled up to teams (an unmapped solicitor is a team).
+
+    Deal rows and surveys are first reduced to sums per solicitor, so the team
+    map meets one row per solicitor; a name in two teams counts under each.
+    """
+    completed = F.col("status") == COMPLETED
+    days = F.when(completed, days_between(parse_iso_date("completion_date"), "start_date"))
+    work = deals.groupBy("solicitor_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        count_where(completed).alias("n_done"),
+        count_where(F.col("status") == ABANDONED).alias("n_lost"),
+        F.sum(days.cast("bigint")).alias("days_sum"),
+        F.count(days).alias("days_count"),
+    )
+    scores = feedback_stats(
+        csat, deals, customers, deal_keys=[("solicitor_name", F.col("d.solicitor_name"))]
+    ).where(F.col("solicitor_name").isNotNull()).select(
+        F.col("solicitor_name").alias("_s"), "score_sum", "score_count"
+    )
+    per_solicitor = work.join(scores, work["solicitor_name"] == scores["_s"], "left").drop("_s")
+    teamed = team_of(per_solicitor, teams)
+    sums = teamed.groupBy("team").agg(
+        F.sum("n").alias("num_transactions"),
+        F.sum("n_done").alias("num_completed"),
+        F.sum("n_lost").alias("num_abandoned"),
+        F.sum("days_sum").alias("_days_sum"),
+        F.sum("days_count").alias("_days_count"),
+        F.sum("score_sum").alias("_score_sum"),
+        F.sum("score_count").alias("_score_count"),
+    )
+    return sums.select(
+        "team",
+        F.col("num_transactions").cast("bigint").alias("num_transactions"),
+        F.col("num_completed").cast("bigint").alias("num_completed"),
+        F.col("num_abandoned").cast("bigint").alias("num_abandoned"),
+        percentage("num_completed", "num_transactions").alias("completion_pct"),
+        F.try_divide(F.col("_days_sum").cast("double"), F.col("_days_count")).alias("avg_days"),
+        F.try_divide(F.col("_score_sum").cast("double"), F.col("_score_count")).alias("avg_score"),
+    )

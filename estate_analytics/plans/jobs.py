@@ -149,6 +149,11 @@ def stage_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
     return kpis.stage_bottlenecks(load_tables(spark, root).deals)
 
 
+def team_performance(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return kpis.team_performance(t.deals, t.csat, t.customers, t.solicitor_teams)
+
+
 # ---------------------------------------------------------------- data quality
 
 def data_freshness(spark: SparkSession, root: str) -> DataFrame:
@@ -317,6 +322,10 @@ def valuation_band_drop_off(spark: SparkSession, root: str) -> DataFrame:
     return insights.valuation_band_drop_off(_current(spark, root), load_tables(spark, root).homes)
 
 
+def completion_time_trend(spark: SparkSession, root: str) -> DataFrame:
+    return insights.completion_time_trend(_current(spark, root))
+
+
 def audit_sample_deals(spark: SparkSession, root: str) -> DataFrame:
     return insights.audit_sample(_current(spark, root))
 
