@@ -36,12 +36,17 @@ class VersionedTables:
         except AnalysisException:
             return None
 
-    def commits(self) -> list[tuple[int, str, str, list[str]]]:
-        """(version, folder, kind, table names) of every commit, oldest first.
+    def commits(self, since_last: str | None = None) -> list[tuple[int, str, str, list[str]]]:
+        """(version, folder, kind, table names) of the commits, oldest first;
+        with ``since_last``, only those from the newest commit of that kind on.
         One small row per commit is read; no data."""
         log = self._log()
         if log is None:
             return []
+        if since_last is not None:
+            start = log.where(F.col("kind") == since_last).agg(F.max("version")).first()[0]
+            if start is not None:
+                log = log.where(F.col("version") >= start)
         rows = log.select("version", "folder", "kind", "tables").orderBy("version").collect()
         return [(r["version"], r["folder"], r["kind"], r["tables"].split(",")) for r in rows]
 
@@ -111,11 +116,10 @@ class CurrentStateStore:
         return None if latest is None else latest[0]
 
     def _live(self) -> tuple[list[str], list[tuple[int, str, str, list[str]]]]:
-        """State folders of the last base and the deltas after it."""
-        commits = self.tables.commits()
-        bases = [i for i, c in enumerate(commits) if c[2] == "base"]
-        live = commits[bases[-1]:] if bases else commits
-        return [f"{c[1]}/{self.TABLE}" for c in live], commits
+        """State folders of the last base and the deltas after it, with those
+        commits (at most ``compact_every`` + 1 of them)."""
+        live = self.tables.commits(since_last="base")
+        return [f"{c[1]}/{self.TABLE}" for c in live], live
 
     def read(self) -> DataFrame:
         paths, _ = self._live()
