@@ -96,15 +96,17 @@ def csat_prop_kpi(
         raise ValueError("attribution must be 'customer' or 'transaction'")
     mult = _customer_multiplicity(customers)
 
-    # Survey side: customer_feedback rows summarised per (deal, deal customer),
-    # then weighted by how many customers rows carry that customer id.
+    by_customer = attribution == "customer"
+    # Survey side: customer_feedback rows summarised per deal customer (and per
+    # deal when attributing by transaction), then weighted by how many customers
+    # rows carry that customer id.
     s, d = csat.alias("s"), deals.alias("d")
+    fb_keys = [_c("d.customer_id").alias("deal_customer_id")]
+    if not by_customer:
+        fb_keys.append(_c("d.transaction_id").alias("transaction_id"))
     fb0 = (
         s.join(d, _c("s.transaction_id") == _c("d.transaction_id"), "left")
-        .groupBy(
-            _c("d.transaction_id").alias("transaction_id"),
-            _c("d.customer_id").alias("deal_customer_id"),
-        )
+        .groupBy(*fb_keys)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.sum(_c("s.score").cast("bigint")).alias("score_sum"),
@@ -115,7 +117,7 @@ def csat_prop_kpi(
     )
     fb1 = fb0.join(mult.alias("m"), _c("f.deal_customer_id") == _c("m.customer_id"), "left")
     m = F.coalesce(_c("m.n_customer_rows"), F.lit(1))
-    fb_key = _c("m.customer_id") if attribution == "customer" else _c("f.transaction_id")
+    fb_key = _c("m.customer_id") if by_customer else _c("f.transaction_id")
     fb_stats = fb1.groupBy(fb_key.alias("k")).agg(
         F.sum(_c("f.n_rows") * m).alias("n_rows"),
         F.sum(_c("f.score_sum") * m).alias("score_sum"),
@@ -125,18 +127,20 @@ def csat_prop_kpi(
 
     # Deal side: property_transactions rows counted per (join key, property type).
     d2, h = deals.alias("d2"), homes.alias("h")
+    pt_keys = [
+        _c("d2.customer_id").alias("deal_customer_id"),
+        _c("h.property_type").alias("property_type"),
+    ]
+    if not by_customer:
+        pt_keys.append(_c("d2.transaction_id").alias("transaction_id"))
     pt0 = (
         d2.join(h, _c("d2.property_id") == _c("h.property_id"), "left")
-        .groupBy(
-            _c("d2.transaction_id").alias("transaction_id"),
-            _c("d2.customer_id").alias("deal_customer_id"),
-            _c("h.property_type").alias("property_type"),
-        )
+        .groupBy(*pt_keys)
         .agg(F.count(F.lit(1)).alias("n"))
         .alias("p0")
     )
     pt1 = pt0.join(mult.alias("m2"), _c("p0.deal_customer_id") == _c("m2.customer_id"), "left")
-    if attribution == "customer":
+    if by_customer:
         pt1 = pt1.where(_c("m2.customer_id").isNotNull())
         pt_key, pt_w = _c("m2.customer_id"), _c("m2.n_customer_rows")
     else:
