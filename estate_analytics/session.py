@@ -84,7 +84,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         CHECKPOINT_KEY, None
     )
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
