@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.functions.dates import month_label
 from estate_analytics.functions.metrics import exact_mean, exact_total, percentage
-from estate_analytics.operators.silver import _customer_multiplicity
+from estate_analytics.operators.silver import customer_multiplicity
 from estate_analytics.schemas import ABANDONED, COMPLETED
 
 
@@ -94,7 +94,7 @@ def csat_prop_kpi(
     """
     if attribution not in ("customer", "transaction"):
         raise ValueError("attribution must be 'customer' or 'transaction'")
-    mult = _customer_multiplicity(customers)
+    mult = customer_multiplicity(customers)
 
     by_customer = attribution == "customer"
     # Survey side: customer_feedback rows summarised per deal customer (and per

@@ -155,7 +155,7 @@ def _feedback_by_deal_customer(csat: DataFrame, deals: DataFrame) -> DataFrame:
     )
 
 
-def _customer_multiplicity(customers: DataFrame) -> DataFrame:
+def customer_multiplicity(customers: DataFrame) -> DataFrame:
     """How many customers rows carry each id (a reused id multiplies joins)."""
     return (
         customers.where(F.col("customer_id").isNotNull())
@@ -172,7 +172,7 @@ def _feedback_by_customer(csat: DataFrame, deals: DataFrame, customers: DataFram
     is weighted by the id's customers rows; unmatched groups merge into null.
     """
     fb = _feedback_by_deal_customer(csat, deals).alias("f")
-    mult = _customer_multiplicity(customers).alias("m")
+    mult = customer_multiplicity(customers).alias("m")
     weight = F.coalesce(_c("m.n_customer_rows"), F.lit(1))
     return (
         fb.join(mult, _c("f.deal_customer_id") == _c("m.customer_id"), "left")
