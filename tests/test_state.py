@@ -19,6 +19,7 @@ SCHEMA = (
 
 
 def test_latest_state_wins_even_when_delivered_first(spark):
+    # Made-up deal rows for the test.
     d = dt.date(2024, 1, 2)
     t1, t2 = dt.datetime(2024, 1, 3, 9), dt.datetime(2024, 2, 3, 9)
     rows = [
