@@ -128,6 +128,16 @@ class CurrentStateStore:
         rows = self.spark.read.parquet(*paths).select(*DEAL_COLUMNS)
         return rows if len(paths) == 1 else current_state(rows)
 
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """The current state of the transactions listed in ``keys`` (a
+        ``transaction_id`` column). The stored rows are filtered before the
+        current-state aggregate, so the work follows the keys, not the store."""
+        paths, _ = self._live()
+        if not paths:
+            raise LookupError(f"nothing has been committed under {self.tables.root}")
+        rows = self.spark.read.parquet(*paths).select(*DEAL_COLUMNS)
+        return current_state(rows.join(keys.select("transaction_id"), "transaction_id", "left_semi"))
+
     def read_table(self, name: str) -> DataFrame:
         """Another table committed with the state (the latest version of it)."""
         return self.tables.read(name)
