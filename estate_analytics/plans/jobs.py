@@ -1,5 +1,12 @@
 """Read-only jobs: each takes a session and the folder of delivered tables and
-returns the lazy result DataFrame of one report. Nothing is collected."""
+returns the lazy result DataFrame of one report. Nothing is collected.
+
+Each job only binds tables to the operator of the same name; the rules of a
+report (joins, groups, how nulls and repeats count) are documented on that
+operator in ``estate_analytics.operators``. Jobs on current deal states compute
+the current state from the delivered deal rows; to reuse a stored state instead,
+call the operator with it directly.
+"""
 
 from __future__ import annotations
 
