@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.llm import bpe, chat, credentials, host_quality, languages, repeats, toxicity
+from estate_analytics.llm import bpe, chat, credentials, host_quality, languages, near_duplicates, repeats, toxicity
 from estate_analytics.llm.shared import read
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -119,3 +119,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages of earlier documents are removed."""
     kept = repeats.remove_repeats(read(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_duplicates.near_duplicate_groups(read(spark, folder, "documents"))
