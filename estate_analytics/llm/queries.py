@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.llm import bpe, chat, credentials, host_quality, languages, near_duplicates, repeats, toxicity
+from estate_analytics.llm import bpe, chat, contamination, credentials, host_quality, languages, near_duplicates, repeats, toxicity
 from estate_analytics.llm.shared import read
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -124,3 +124,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_duplicates.near_duplicate_groups(read(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the item and the place."""
+    return contamination.find_contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

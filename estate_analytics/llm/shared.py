@@ -14,7 +14,7 @@ from estate_analytics.session import new_run_dir
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed
 #: and carriage return. ``bytes.split()`` splits UTF-8 text at exactly these.
 SPACES = " \t\n\x0b\x0c\r"
-WORD_BREAK = "[\\x20\\x09-\\x0D]+"
+
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
