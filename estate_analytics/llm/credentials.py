@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import bisect
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from estate_analytics.llm.shared import map_batches
 
@@ -142,6 +145,24 @@ def redacted(text: str | None, mark: str = "[secret]") -> str | None:
     return "".join((*parts, text[at:]))
 
 
+def redact_documents(documents: DataFrame) -> DataFrame:
+    """``documents`` with the secrets in ``text`` replaced; ``n_chars``, if there is such a
+    column, follows the new text. Null texts stay null, other columns as they are."""
+    target = to_arrow_schema(documents.schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = dict(zip(target.names, batch.columns, strict=True))
+            texts = [redacted(text) for text in columns["text"].to_pylist()]
+            columns["text"] = pa.array(texts, target.field("text").type)
+            if "n_chars" in columns:
+                lengths = [None if text is None else len(text) for text in texts]
+                columns["n_chars"] = pa.array(lengths, target.field("n_chars").type)
+            yield pa.RecordBatch.from_arrays(list(columns.values()), schema=target)
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def spans_text(spans: Column) -> Column:
     """The spans as ``kind:start:end``, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

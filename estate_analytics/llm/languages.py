@@ -10,12 +10,12 @@ the longest phrases in one walk over the text.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estate_analytics.llm.shared import map_batches
-
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 WORDS_KEPT = 400_000
@@ -118,23 +118,23 @@ def language_samples(labelled: DataFrame, rows: int = 200, chars: int = 30_000)
     }
 
 
-def identify_languages(documents: DataFrame, learn_from: Column) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every row of ``documents``.
+def add_languages(documents: DataFrame, learn_from: Column) -> DataFrame:
+    """Every row of ``documents`` with ``lang_pred`` and ``score``.
 
     Samples come from the rows where ``learn_from`` holds and ``lang`` is not null. The
     prediction reads the whole text and nothing else. ``score`` is 0 for a tie and nears
     1 the more phrases the next language needs. A null text, or one without a letter, is
     ``und`` with score 0, as is everything if no row has a language. Ties go to the first
-    language by name. Repeated rows stay repeated.
+    language by name. Repeated rows stay repeated; other columns stay as they are, but for
+    any named like the new ones, which are replaced.
     """
-    samples = language_samples(documents.where(learn_from))
-    sent = documents.sparkSession.sparkContext.broadcast(samples)
-    models: list[PhraseModel] = []
+    sent = documents.sparkSession.sparkContext.broadcast(language_samples(documents.where(learn_from)))
 
-    def apply(rows: dict) -> dict:
-        if not models:
-            models.append(PhraseModel(sent.value))
-        found = [models[0].classify(text) for text in rows["text"]]
-        return {"doc_id": rows["doc_id"], "lang_pred": [x[0] for x in found], "score": [x[1] for x in found]}
+    @F.pandas_udf("lang_pred string, score double")
+    def classified(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = PhraseModel(sent.value)
+        for texts in batches:
+            yield pd.DataFrame(map(model.classify, texts), columns=["lang_pred", "score"])
 
-    return map_batches(documents.select("doc_id", "text"), apply, "doc_id bigint, lang_pred string, score double")
+    found = documents.withColumn("_found", classified("text"))
+    return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")

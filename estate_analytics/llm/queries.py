@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.llm import bpe, chat, contamination, credentials, host_quality, languages, near_duplicates, repeats, toxicity
+from estate_analytics.llm import bpe, chat, contamination, credentials, host_quality, html_text, languages, near_duplicates, repeats, toxicity
 from estate_analytics.llm.shared import read
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -83,7 +83,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document; a quarter of them is never learned from."""
     documents = read(spark, folder, "documents")
     held_out = fold("doc_id", 4) == 2
-    found = languages.identify_languages(documents, learn_from=~held_out)
+    found = languages.add_languages(documents.select("doc_id", "text", "lang"), learn_from=~held_out)
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
 
 
@@ -129,3 +129,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark passage, with the item and the place."""
     return contamination.find_contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = html_text.extract_text(read(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
