@@ -193,7 +193,7 @@ def abandoned_properties(customer_transactions: DataFrame, homes: DataFrame) ->
             _c("g.num_properties").alias("num_properties"),
             _c("g.avg_valuation").alias("avg_valuation"),
         )
-        .orderBy(F.col("month").asc_nulls_first())
+        .orderBy(F.col("month").asc_nulls_first(), "property_id")
     )
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
+
+TABLE_NAMES = ("customers", "homes", "deals", "csat", "solicitor_teams")
 
 
 def _norm(value):
@@ -55,3 +58,15 @@ def assert_same_rows(actual, expected, ordered: bool = False, rel: float = 1e-9)
 
 def spark_rows(df):
     return [tuple(r) for r in df.collect()]
+
+
+def duck_connection(folder: str):
+    """A DuckDB connection with each delivered table as a view of its name."""
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLE_NAMES:
+        path = os.path.join(folder, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con

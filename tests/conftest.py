@@ -8,9 +8,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLE_NAMES = ("customers", "homes", "deals", "csat", "solicitor_teams")
-
-
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -50,15 +47,3 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck_connection(folder: str):
-    """A DuckDB connection with each delivered table as a view of its name."""
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
-        path = os.path.join(folder, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same_rows, spark_rows
-from conftest import duck_connection
+from compare import duck_connection, assert_same_rows, spark_rows
 from estate_analytics.plans import jobs
 from estate_analytics.reference_sql import available, reference_sql
 
