@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ENTRIES_PER_BLOCK = 2_000_000
-RANGES_PER_PARTITION = 4
+ENTRIES_PER_BLOCK = 1_000_000
+RANGES_PER_PARTITION = 2
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -57,6 +57,11 @@ def ranges(spark: SparkSession) -> int:
     return RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def document_ranges(spark: SparkSession) -> int:
+    """Ranges for what goes back to documents: fewer, since every task has some for each."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def packed_schema(names: tuple[str, ...]) -> str:
     return "part int, " + ", ".join(f"{n} binary" for n in names)
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from estate_analytics.llm.postings import (
+    document_ranges,
     gathered,
     mixed,
     pack,
@@ -69,6 +70,7 @@ def _entries(doc_id: int, keys: np.ndarray, at: np.ndarray) -> dict[str, np.ndar
 def anchor_hits(documents: DataFrame) -> DataFrame:
     """Stretches of each document whose windows of seven words meet an indexed block elsewhere."""
     parts = ranges(documents.sparkSession)
+    back = document_ranges(documents.sparkSession)
 
     def probes(row: dict) -> dict | None:
         words = word_hashes((row["text"] or "").encode("utf-8", "surrogatepass"))
@@ -87,7 +89,7 @@ def anchor_hits(documents: DataFrame) -> DataFrame:
         indexed = np.logical_or.reduceat(at % BLOCK == 0, starts)
         elsewhere = np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts)
         hit = np.repeat(indexed & elsewhere, counts)
-        return _packed_by_document(doc[hit], at[hit], parts)
+        return _packed_by_document(doc[hit], at[hit], back)
 
     blocks = packed(documents.select("doc_id", "text"), probes, ("key", "doc", "at"), "key", parts)
     hits = gathered(blocks, meet, packed_schema(("doc", "at")))
@@ -105,6 +107,7 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     Word positions, ends exclusive. Only documents with such runs are listed.
     """
     parts = ranges(documents.sparkSession)
+    back = document_ranges(documents.sparkSession)
 
     def windows(row: dict) -> dict | None:
         if not row["starts"]:
@@ -120,7 +123,7 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
         key, doc, at = key[order], doc[order], at[order]
         starts = np.flatnonzero(np.diff(key, prepend=~key[:1]))
         first = np.repeat(np.minimum.reduceat(doc, starts), np.diff(np.append(starts, len(key))))
-        return _packed_by_document(doc[doc > first], at[doc > first], parts)
+        return _packed_by_document(doc[doc > first], at[doc > first], back)
 
     rows = with_small_side(documents.select("doc_id", "text"), anchor_hits(documents), "starts")
     blocks = packed(rows, windows, ("key", "doc", "at"), "key", parts)
