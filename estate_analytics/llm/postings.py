@@ -74,7 +74,7 @@ def pack(columns: dict[str, np.ndarray], by: np.ndarray, parts: int) -> pa.Recor
     ends = [*starts[1:].tolist(), len(part)]
     arrays = [pa.array(part[starts].astype(np.int32))]
     for column in columns.values():
-        planes = column[order].view(np.uint8).reshape(len(column), -1)
+        planes = column[order].view(np.uint8).reshape(-1, column.dtype.itemsize)
         arrays.append(pa.array([planes[a:b].T.tobytes() for a, b in zip(starts.tolist(), ends, strict=True)], pa.binary()))
     return pa.RecordBatch.from_arrays(arrays, names=["part", *columns])
 
