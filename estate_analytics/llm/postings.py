@@ -71,7 +71,7 @@ def pack(columns: dict[str, np.ndarray], by: np.ndarray, parts: int) -> pa.Recor
     order = np.argsort(by, kind="stable")
     part = ((by[order] >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
     starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts + 1)))
-    ends = [*starts[1:].tolist(), len(part)]
+    ends = [*starts[1:].tolist(), len(part)][: len(starts)]
     arrays = [pa.array(part[starts].astype(np.int32))]
     for column in columns.values():
         planes = column[order].view(np.uint8).reshape(-1, column.dtype.itemsize)
