@@ -11,9 +11,13 @@ WORD_PATTERN = r"[\p{L}\p{Nd}']+"
 
 
 def words(text: Column | str) -> Column:
-    """Lower-cased words of ``text`` in order, repeats kept (empty for null)."""
+    """Lower-cased words of ``text`` in order, repeats kept (empty for null).
+
+    Words are found before they are lower-cased: a letter such as the dotted capital
+    I turns into a letter and a mark, which would split its word.
+    """
     col = F.col(text) if isinstance(text, str) else text
     return F.coalesce(
-        F.regexp_extract_all(F.lower(col), F.lit(WORD_PATTERN), 0),
+        F.transform(F.regexp_extract_all(col, F.lit(WORD_PATTERN), F.lit(0)), F.lower),
         F.array().cast("array<string>"),
     )

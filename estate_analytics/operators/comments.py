@@ -22,17 +22,17 @@ def comment_word_frequencies(csat: DataFrame) -> DataFrame:
     """Per (band, word): occurrences in the band's comments and the number of
     comments containing the word, over distinct surveys with a valid score.
 
-    Each comment's words are exploded once with their positions; a word counts
-    towards ``num_comments`` at its first position in the comment only, so one
-    aggregation yields both figures with built-in, code-generated expressions.
+    Each comment's words are sorted and exploded once. A word counts towards
+    ``num_comments`` only where it differs from the word before it, so one
+    aggregation yields both figures, and long comments cost no more per word.
     """
     rows = (
         csat.dropDuplicates()
         .where(F.col("score").between(1, 5) & F.col("comment").isNotNull())
-        .select(score_band().alias("band"), words("comment").alias("_words"))
+        .select(score_band().alias("band"), F.array_sort(words("comment")).alias("_words"))
     )
     exploded = rows.select("band", "_words", F.posexplode("_words").alias("_pos", "word"))
-    first_here = F.array_position("_words", F.col("word")) == F.col("_pos") + 1
+    first_here = (F.col("_pos") == 0) | (F.get("_words", F.col("_pos") - 1) != F.col("word"))
     return exploded.groupBy("band", "word").agg(
         F.count(F.lit(1)).alias("num_occurrences"),
         F.count(F.when(first_here, 1)).alias("num_comments"),

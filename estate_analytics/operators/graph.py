@@ -5,7 +5,8 @@ Uses the alternating Large-Star / Small-Star rounds of Kiveris et al.,
 min-aggregation per node and a join back to the edges, and after O(log² n)
 rounds each component is a star around its least node. No step gathers a
 component in one task; a high-degree node is combined map-side by partial
-aggregation, and its join is split by adaptive skew handling.
+aggregation, and its join is split by adaptive skew handling, for which the
+aggregated side joins on a :func:`fresh_key`.
 
 Each round's edges are checkpointed to the session's checkpoint folder, so the
 plan does not grow with the number of rounds and a lost executor recomputes at
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estate_analytics.functions.keys import fresh_key
 from estate_analytics.session import checkpoint_root
 
 MAX_ROUNDS = 100
@@ -30,7 +32,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a node to the node's least neighbour."""
     d = _both_ways(edges)
     low = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return d.join(low, "u").where(F.col("v") > F.col("u")).select(
+    return d.join(low.withColumn("u", fresh_key("u")), "u").where(F.col("v") > F.col("u")).select(
         F.col("v").alias("u"), F.col("m").alias("v")
     )
 
@@ -39,7 +41,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the least of them."""
     d = _both_ways(edges).where(F.col("v") < F.col("u"))
     low = d.groupBy("u").agg(F.min("v").alias("m"))
-    neighbours = d.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    neighbours = d.join(low.withColumn("u", fresh_key("u")), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     selves = low.select("u", F.col("m").alias("v"))
     return neighbours.unionByName(selves)
 
@@ -115,10 +117,10 @@ def customer_identity_resolution(spark: SparkSession, customers: DataFrame) -> D
         .groupBy("email")
         .agg(F.min("node").alias("hub"))
     )
-    edges = keyed.join(by_email, "email").select(F.col("node").alias("u"), F.col("hub").alias("v"))
+    edges = keyed.join(by_email.withColumn("email", fresh_key("email")), "email").select(F.col("node").alias("u"), F.col("hub").alias("v"))
     labels = component_labels(spark, keyed, edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "component").select(
+    return labels.join(sizes.withColumn("component", fresh_key("component")), "component").select(
         F.col("node").alias("customer_id"),
         F.col("component").alias("cluster_id"),
         "cluster_size",
@@ -147,7 +149,7 @@ def customer_property_components(spark: SparkSession, completed: DataFrame) -> D
     )
     return (
         labels.where(is_customer)
-        .join(sizes, "component")
+        .join(sizes.withColumn("component", fresh_key("component")), "component")
         .select(
             F.expr("substring(node, 3)").alias("customer_id"),
             F.expr("substring(component, 3)").alias("component_id"),

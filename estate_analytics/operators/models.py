@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.dates import days_between, parse_iso_date
+from estate_analytics.functions.keys import fresh_key
 from estate_analytics.functions.text import words
 from estate_analytics.schemas import ABANDONED, COMPLETED, OPEN_STATUSES
 
@@ -54,10 +55,10 @@ def _one_customer_per_id(customers: DataFrame) -> DataFrame:
 
 
 def _deal_features(current: DataFrame, homes: DataFrame, customers: DataFrame | None) -> DataFrame:
-    h = _one_home_per_id(homes).withColumnRenamed("property_id", "_pid")
+    h = _one_home_per_id(homes).withColumn("_pid", fresh_key("property_id")).drop("property_id")
     out = current.join(h, current["property_id"] == h["_pid"], "left").drop("_pid")
     if customers is not None:
-        c = _one_customer_per_id(customers).withColumnRenamed("customer_id", "_cid")
+        c = _one_customer_per_id(customers).withColumn("_cid", fresh_key("customer_id")).drop("customer_id")
         out = out.join(c, out["customer_id"] == c["_cid"], "left").drop("_cid")
     return out.withColumns(
         {

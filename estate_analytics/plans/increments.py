@@ -15,11 +15,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.operators.state import DEAL_COLUMNS, current_state
+from estate_analytics.sources.tables import if_present
+
+LOG_COLUMNS = "batch_id string, version int, folder string, kind string, tables string"
 
 
 class VersionedTables:
@@ -31,10 +33,9 @@ class VersionedTables:
         self.log_path = f"{self.root}/commits"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except AnalysisException:
-            return None
+        """The commits so far, or None before the first. An unreadable log raises:
+        taking it for an empty one would start the store afresh."""
+        return if_present(lambda: self.spark.read.schema(LOG_COLUMNS).parquet(self.log_path))
 
     def commits(self, since_last: str | None = None) -> list[tuple[int, str, str, list[str]]]:
         """(version, folder, kind, table names) of the commits, oldest first;
@@ -87,7 +88,7 @@ class VersionedTables:
             written[name] = self.spark.read.parquet(f"{folder}/{name}")
         self.spark.createDataFrame(
             [(batch_id, version, folder, kind, ",".join(tables))],
-            "batch_id string, version int, folder string, kind string, tables string",
+            LOG_COLUMNS,
         ).write.mode("append").parquet(self.log_path)
         return version
 

@@ -26,7 +26,7 @@ from estate_analytics.operators import (
     state,
 )
 from estate_analytics.schemas import ALL_TABLES, COMPLETED, RAW_TABLES
-from estate_analytics.sources.tables import load_tables, table_path
+from estate_analytics.sources.tables import if_present, load_tables, table_path
 
 
 def customer_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -179,16 +179,8 @@ def input_readiness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def existing_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame | None]:
-    """Each named table under ``root``, or None when it cannot be read."""
-    from pyspark.errors import AnalysisException
-
-    found: dict[str, DataFrame | None] = {}
-    for name in names:
-        try:
-            found[name] = spark.read.parquet(table_path(root, name))
-        except AnalysisException:
-            found[name] = None
-    return found
+    """Each named table under ``root``, or None where there is none."""
+    return {name: if_present(lambda: spark.read.parquet(table_path(root, name))) for name in names}
 
 
 def quarantine_invalid_deals(spark: SparkSession, root: str) -> DataFrame:

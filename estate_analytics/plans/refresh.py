@@ -18,7 +18,7 @@ from estate_analytics.operators import gold, quality, silver
 from estate_analytics.schemas import RAW_TABLES, schema_of
 from estate_analytics.sources.csv import read_csv, read_raw_table, write_csv
 from estate_analytics.sources.layers import Layout, row_counts, write_parquet
-from estate_analytics.sources.tables import table_path
+from estate_analytics.sources.tables import if_present, table_path
 
 SILVER_TABLES = (
     "customer_transactions",
@@ -61,7 +61,7 @@ def _write_all(
 ) -> list[tuple[str, str]]:
     written = []
     for name, df in tables:
-        path = f"{folder.rstrip('/')}/{name}"
+        path = table_path(folder, name)
         write_parquet(df, path)
         written.append((name, path))
     return written
@@ -105,7 +105,7 @@ def silver_to_gold(
     range-partitioned sort, so their files hold the months in order.
     """
     b = {name: _read(spark, bronze_root, name) for name in RAW_TABLES}
-    facts_path = f"{gold_root.rstrip('/')}/transaction_facts"
+    facts_path = table_path(gold_root, "transaction_facts")
     write_parquet(silver.transaction_facts(b["deals"], b["homes"]), facts_path)
     facts = spark.read.parquet(facts_path)
     ct = _read(spark, silver_root, "customer_transactions")
@@ -162,15 +162,7 @@ def _gate(spark: SparkSession, layer: str, tables: dict[str, DataFrame | None])
 
 
 def _existing(spark: SparkSession, paths: dict[str, str], reader) -> dict[str, DataFrame | None]:
-    from pyspark.errors import AnalysisException
-
-    found: dict[str, DataFrame | None] = {}
-    for name, path in paths.items():
-        try:
-            found[name] = reader(path, name)
-        except AnalysisException:
-            found[name] = None
-    return found
+    return {name: if_present(lambda: reader(path, name)) for name, path in paths.items()}
 
 
 def daily_refresh(
@@ -202,9 +194,9 @@ def daily_refresh(
             raise LayerFailed(layer, err) from err
 
     raw_paths = {name: f"{raw_root.rstrip('/')}/{name}" for name in RAW_TABLES}
-    bronze_paths = {name: f"{bronze_root}/{name}" for name in RAW_TABLES}
-    silver_paths = {name: f"{silver_root}/{name}" for name in SILVER_TABLES}
-    gold_paths = {name: f"{gold_root}/{name}" for name in GOLD_TABLES}
+    bronze_paths = {name: table_path(bronze_root, name) for name in RAW_TABLES}
+    silver_paths = {name: table_path(silver_root, name) for name in SILVER_TABLES}
+    gold_paths = {name: table_path(gold_root, name) for name in GOLD_TABLES}
 
     def parquet(path: str, _name: str) -> DataFrame:
         return spark.read.parquet(path)
@@ -225,7 +217,7 @@ def daily_refresh(
         [(n, bronze_paths[n]) for n in RAW_TABLES]
         + [(n, silver_paths[n]) for n in SILVER_TABLES]
         + [(n, gold_paths[n]) for n in GOLD_TABLES]
-        + [(n, f"{reports_root}/{n}") for n in REPORT_TABLES]
+        + [(n, table_path(reports_root, n)) for n in REPORT_TABLES]
     )
     return row_counts(spark, written)
 

@@ -72,14 +72,14 @@ def dedupe_exact_rows(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- published tables
 
-def _publish(spark: SparkSession, layer: str, name: str, df: DataFrame, order_by: str | None = None) -> DataFrame:
+def _publish(spark: SparkSession, layer: str, name: str, df: DataFrame, order_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as table ``name`` of ``layer`` in a fresh run folder and
     return the stored table (in ``order_by`` order when given: files keep the
     order they were written in, but a scan may read them in any order)."""
     path = Layout(new_run_dir(spark, layer)).table(layer, name)
     write_parquet(df, path)
     stored = spark.read.parquet(path)
-    return stored.orderBy(F.col(order_by).asc_nulls_first()) if order_by else stored
+    return stored.orderBy(*(F.col(c).asc_nulls_first() for c in order_by)) if order_by else stored
 
 
 def customer_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +117,7 @@ def monthly_completed_kpis(spark: SparkSession, root: str) -> DataFrame:
 def revenue_summary_monthly_prop(spark: SparkSession, root: str) -> DataFrame:
     return _publish(
         spark, "gold", "revenue_summary_monthly_prop",
-        jobs.revenue_summary_monthly_prop(spark, root), order_by="start_month",
+        jobs.revenue_summary_monthly_prop(spark, root), order_by=("start_month",),
     )
 
 
@@ -127,7 +127,8 @@ def csat_prop_kpi_by_customer(spark: SparkSession, root: str) -> DataFrame:
 
 def abandoned_properties(spark: SparkSession, root: str) -> DataFrame:
     return _publish(
-        spark, "gold", "abandoned_properties", jobs.abandoned_properties(spark, root), order_by="month"
+        spark, "gold", "abandoned_properties",
+        jobs.abandoned_properties(spark, root), order_by=("month", "property_id"),
     )
 
 

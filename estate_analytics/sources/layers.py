@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estate_analytics.sources.tables import table_path
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -18,7 +20,7 @@ class Layout:
         return f"{self.root.rstrip('/')}/{layer}"
 
     def table(self, layer: str, name: str) -> str:
-        return f"{self.layer(layer)}/{name}"
+        return table_path(self.layer(layer), name)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

@@ -2,32 +2,32 @@
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from estate_analytics.schemas import ALL_TABLES, TABLE_DDL, schema_of
 
 
 def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root``.
+    """Where table ``name`` lies under ``root``: ``<root>/<name>.parquet``.
 
-    A table is stored either as ``<root>/<name>.parquet`` (a file or folder) or as
-    a folder ``<root>/<name>``; the first that exists wins, the former otherwise.
+    Delivered tables and the layers built from them share this rule, on local
+    disks and on shared storage alike, so a layer is read from where it was written.
     """
-    with_suffix = f"{root.rstrip('/')}/{name}.parquet"
-    bare = f"{root.rstrip('/')}/{name}"
-    if _is_local(root) and not os.path.exists(_local(with_suffix)) and os.path.exists(_local(bare)):
-        return bare
-    return with_suffix
-
-
-def _is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None where its path does not exist or holds no
+    files. Any other failure to read propagates."""
+    try:
+        return read()
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
 from estate_analytics.operators import gold, kpis, quality, silver
+from estate_analytics.operators.comments import comment_word_frequencies
 from estate_analytics.plans import refresh
 
 AS_OF = dt.date(2024, 3, 31)
@@ -57,7 +58,7 @@ def bronze(spark):
             f.write(text)
     counts = dict(refresh.raw_to_bronze(spark, f"{root}/raw", f"{root}/bronze").collect())
     assert counts == {"customers": 3, "homes": 4, "deals": 5, "csat": 4}
-    return {name: spark.read.parquet(f"{root}/bronze/{name}") for name in RAW}
+    return {name: spark.read.parquet(f"{root}/bronze/{name}.parquet") for name in RAW}
 
 
 def _rows(df, cols=None):
@@ -165,3 +166,10 @@ def test_freshness_and_audit(bronze):
     partial = b["csat"].where(F.col("survey_id") != "s4")
     assert_same_rows(_rows(quality.ingestion_audit({"csat": (b["csat"], partial)})),
                      [("csat", 4, 3, 1, 0, False)])
+
+
+def test_words_are_found_before_they_are_lower_cased(spark):
+    row = ("s1", "t1", 5, "\u0130stanbul can't wait. WAIT, wait")
+    csat = spark.createDataFrame([row], "survey_id string, transaction_id string, score int, comment string")
+    found = {r["word"]: (r["num_occurrences"], r["num_comments"]) for r in comment_word_frequencies(csat).collect()}
+    assert found == {"i\u0307stanbul": (1, 1), "can't": (1, 1), "wait": (3, 1)}

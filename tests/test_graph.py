@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from estate_analytics.operators.graph import component_labels
+from estate_analytics.operators.graph import _large_star, component_labels
 from estate_analytics.operators.state import current_state
 from estate_analytics.plans import jobs
 from estate_analytics.sources.tables import read_table
@@ -76,3 +76,26 @@ def test_customer_property_components_match_union_find(spark, odd):
         assert row["component_id"] == label["c:" + cid][2:]
         assert row["num_customers"] == sum(1 for x in comp if x.startswith("c:"))
         assert row["num_properties"] == sum(1 for x in comp if x.startswith("p:"))
+
+
+def test_the_join_at_a_hub_is_split(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        edges = spark.range(0, 60_000, 1, 8).select(
+            F.concat(F.lit("n"), F.col("id").cast("string")).alias("u"), F.lit("hub").alias("v")
+        )
+        stars = _large_star(edges)
+        assert len(stars.collect()) == 60_000
+        assert "skew=true" in stars._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -13,7 +13,8 @@ from estate_analytics.operators import quality
 from estate_analytics.plans import refresh
 from estate_analytics.schemas import RAW_TABLES
 from estate_analytics.sources.csv import read_csv, read_raw_table, write_csv
-from estate_analytics.sources.tables import read_table
+from estate_analytics.sources.layers import Layout
+from estate_analytics.sources.tables import read_table, table_path
 
 
 def _fresh() -> str:
@@ -87,7 +88,7 @@ def test_daily_refresh_stops_at_first_failed_layer_and_restarts(spark, sf001):
     assert clean == again
     # Every bronze table equals its source as a multiset.
     for name in RAW_TABLES:
-        assert _same_multiset(read_table(spark, sf001, name), spark.read.parquet(f"{out}/bronze/{name}"))
+        assert _same_multiset(read_table(spark, sf001, name), read_table(spark, f"{out}/bronze", name))
 
 
 def test_gold_laws_and_reports(spark, sf001):
@@ -96,7 +97,7 @@ def test_gold_laws_and_reports(spark, sf001):
     refresh.silver_to_gold(spark, sf001, f"{out}/silver", f"{out}/gold").collect()
 
     def gold(name):
-        return spark.read.parquet(f"{out}/gold/{name}")
+        return read_table(spark, f"{out}/gold", name)
 
     per_month = (
         gold("monthly_completed_kpis")
@@ -111,7 +112,7 @@ def test_gold_laws_and_reports(spark, sf001):
     assert months == sorted(months, key=lambda m: (m is not None, m or ""))
     reports = refresh.gold_to_reporting(spark, f"{out}/gold", f"{out}/reports").collect()
     assert {r["table_name"] for r in reports} == set(refresh.REPORT_TABLES)
-    report = spark.read.parquet(f"{out}/reports/report_monthly_completed_kpi")
+    report = read_table(spark, f"{out}/reports", "report_monthly_completed_kpi")
     assert "Mininum Value" in report.columns
     assert_same_rows(spark_rows(report), spark_rows(gold("monthly_completed_kpis")))
 
@@ -147,3 +148,10 @@ def test_quarantine_splits_every_row_exactly_once(spark, odd):
         )
         assert _same_multiset(rows, both)
         assert spark.read.parquet(f"{out}/quarantine/{name}").where(F.col("reason").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("root", ["/lake", "s3a://lake", "hdfs://store/lake/"])
+def test_layers_are_read_from_where_they_are_written(root):
+    layout = Layout(root)
+    assert layout.table("bronze", "deals") == table_path(layout.layer("bronze"), "deals")
+    assert layout.table("bronze", "deals") == f"{root.rstrip('/')}/bronze/deals.parquet"
