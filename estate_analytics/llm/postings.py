@@ -4,8 +4,8 @@ Finding what documents have in common means bringing equal hashes together: seve
 hundred for each document. As table rows they would outweigh the texts. Here each task
 sorts the hashes of many documents, cuts them into ranges and sends one row per range,
 whose columns are arrays stored byte by byte: first all lowest bytes, then all second
-ones and so on. In a sorted range the high bytes hardly change, so the shuffle's own
-compression removes them.
+ones and so on. In a sorted range the high bytes hardly change, and the others use few of
+their bits, so compressing each array before it is sent leaves about a third of it.
 
 Ranges grow in number with ``spark.sql.shuffle.partitions``, so a range stays small
 however large the input is.
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 ENTRIES_PER_BLOCK = 1_000_000
 RANGES_PER_PARTITION = 2
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_COMPRESSION = "zstd"
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -72,10 +73,12 @@ def pack(columns: dict[str, np.ndarray], by: np.ndarray, parts: int) -> pa.Recor
     part = ((by[order] >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
     starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts + 1)))
     ends = [*starts[1:].tolist(), len(part)][: len(starts)]
+    codec = pa.Codec(_COMPRESSION)
     arrays = [pa.array(part[starts].astype(np.int32))]
     for column in columns.values():
         planes = column[order].view(np.uint8).reshape(-1, column.dtype.itemsize)
-        arrays.append(pa.array([planes[a:b].T.tobytes() for a, b in zip(starts.tolist(), ends, strict=True)], pa.binary()))
+        blobs = [codec.compress(planes[a:b].T.tobytes(), asbytes=True) for a, b in zip(starts.tolist(), ends, strict=True)]
+        arrays.append(pa.array(blobs, pa.binary()))
     return pa.RecordBatch.from_arrays(arrays, names=["part", *columns])
 
 
@@ -83,7 +86,9 @@ def unpack(column: pa.ChunkedArray, dtype: str) -> np.ndarray:
     """The entries of all rows of a packed column."""
     size = np.dtype(dtype).itemsize
     blocks = [
-        np.frombuffer(blob.as_buffer(), dtype=np.uint8).reshape(size, -1).T for blob in column if blob.is_valid
+        np.frombuffer(pa.input_stream(blob.as_buffer(), _COMPRESSION).read(), dtype=np.uint8).reshape(size, -1).T
+        for blob in column
+        if blob.is_valid
     ]
     if not blocks:
         return np.zeros(0, dtype=dtype)
