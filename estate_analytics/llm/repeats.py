@@ -24,7 +24,6 @@ from estate_analytics.llm.postings import (
     ranges,
     unpack,
     window_hashes,
-    with_small_side,
     word_hashes,
 )
 from estate_analytics.llm.shared import map_batches, stored
@@ -60,7 +59,16 @@ def _by_document(hits: DataFrame, before: int, after: int) -> DataFrame:
             names=["doc_id", "starts", "ends"],
         )
 
-    return stored(gathered(hits, merge, RUNS), "repeats")
+    return gathered(hits, merge, RUNS)
+
+
+def _with_runs(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """``doc_id, text, starts, ends`` of every document; no runs where none were found.
+
+    Both steps that need texts beside runs go through here, in one query: Spark then
+    shuffles the texts once and reads that shuffle twice.
+    """
+    return documents.select("doc_id", "text").join(found, "doc_id", "left")
 
 
 def _entries(doc_id: int, keys: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
@@ -94,7 +102,7 @@ def anchor_hits(documents: DataFrame) -> DataFrame:
     blocks = packed(documents.select("doc_id", "text"), probes, ("key", "doc", "at"), "key", parts)
     hits = gathered(blocks, meet, packed_schema(("doc", "at")))
     # A window of thirteen words that holds the hit starts up to six words ahead of it.
-    return _by_document(hits, WINDOW - BLOCK, 0)
+    return stored(_by_document(hits, WINDOW - BLOCK, 0), "repeats")
 
 
 def _packed_by_document(doc: np.ndarray, at: np.ndarray, parts: int) -> pa.RecordBatch:
@@ -125,8 +133,7 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
         first = np.repeat(np.minimum.reduceat(doc, starts), np.diff(np.append(starts, len(key))))
         return _packed_by_document(doc[doc > first], at[doc > first], back)
 
-    rows = with_small_side(documents.select("doc_id", "text"), anchor_hits(documents), "starts")
-    blocks = packed(rows, windows, ("key", "doc", "at"), "key", parts)
+    blocks = packed(_with_runs(documents, anchor_hits(documents)), windows, ("key", "doc", "at"), "key", parts)
     return _by_document(gathered(blocks, meet, packed_schema(("doc", "at"))), 0, WINDOW)
 
 
@@ -156,7 +163,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             name: [x[k] for x in found] for k, name in enumerate(("n_words", "n_removed", "kept_text"))
         }
 
-    rows = with_small_side(documents.select("doc_id", "text"), repeated_runs(documents), "starts")
     return map_batches(
-        rows.select("doc_id", "text", "starts", "ends"), apply, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string"
+        _with_runs(documents, repeated_runs(documents)),
+        apply,
+        "doc_id bigint, n_words bigint, n_removed bigint, kept_text string",
     )
