@@ -21,3 +21,9 @@ def words(text: Column | str) -> Column:
         F.transform(F.regexp_extract_all(col, F.lit(WORD_PATTERN), F.lit(0)), F.lower),
         F.array().cast("array<string>"),
     )
+
+
+def stripped(text: Column | str) -> Column:
+    """``text`` without surrounding white space of any kind."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.keys import fresh_key
+from estate_analytics.functions.text import stripped
 from estate_analytics.session import checkpoint_root
 
 MAX_ROUNDS = 100
@@ -94,12 +95,9 @@ def component_labels(spark: SparkSession, nodes: DataFrame, edges: DataFrame) ->
     )
 
 
-_SURROUNDING_SPACE = r"(?U)^\s+|\s+$"
-
-
 def normalised_email(c: str = "email"):
     """E-mail with surrounding white space removed, lower-cased; null if blank."""
-    cleaned = F.lower(F.regexp_replace(F.col(c), _SURROUNDING_SPACE, ""))
+    cleaned = F.lower(stripped(c))
     return F.when(cleaned != "", cleaned)
 
 

@@ -15,7 +15,7 @@ state is the same operation over their union, and re-merging it changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEAL_COLUMNS = (
@@ -44,6 +44,25 @@ def current_state(deals: DataFrame) -> DataFrame:
     )
 
 
+def state_history(deals: DataFrame) -> DataFrame:
+    """Every delivered state of each deal with the span of time in which it held.
+
+    States delivered with the same ``updated_at`` are reduced to the one that
+    :func:`current_state` would choose, map-side, so repeated rows never reach the
+    window over a transaction's states. ``valid_to`` is null for the current state.
+    """
+    rest = [c for c in PRECEDENCE + _REST if c != "updated_at"]
+    states = deals.groupBy("transaction_id", "updated_at").agg(F.max(F.struct(*rest)).alias("s"))
+    in_time = Window.partitionBy("transaction_id").orderBy("updated_at")
+    return states.select(
+        "transaction_id",
+        F.row_number().over(in_time).cast("bigint").alias("version"),
+        *[F.col(f"s.{c}").alias(c) for c in DEAL_COLUMNS if c not in ("transaction_id", "updated_at")],
+        F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(in_time).alias("valid_to"),
+    )
+
+
 def merge_current_state(state: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert ``batch`` into ``state`` by transaction_id.
 

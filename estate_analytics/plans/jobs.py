@@ -20,6 +20,7 @@ from estate_analytics.operators import (
     graph,
     insights,
     kpis,
+    mart,
     models,
     quality,
     silver,
@@ -118,6 +119,10 @@ def deal_current_state(spark: SparkSession, root: str) -> DataFrame:
     return state.current_state(load_tables(spark, root).deals)
 
 
+def deal_state_history(spark: SparkSession, root: str) -> DataFrame:
+    return state.state_history(load_tables(spark, root).deals)
+
+
 def _current(spark: SparkSession, root: str) -> DataFrame:
     return state.current_state(load_tables(spark, root).deals)
 
@@ -347,6 +352,27 @@ def approx_valuation_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return distribution.approx_valuation_quantiles(load_tables(spark, root).homes)
 
 
+# ---------------------------------------------------------------- mart
+
+def deal_mart(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return mart.deal_mart(_current(spark, root), t.customers, t.homes, t.csat, t.solicitor_teams)
+
+
+def team_backlog_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return mart.team_backlog_monthly(deal_mart(spark, root))
+
+
+def completion_share_curve(spark: SparkSession, root: str) -> DataFrame:
+    return mart.completion_share_curve(deal_mart(spark, root))
+
+
+def customer_master(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    crosswalk = graph.customer_identity_resolution(spark, t.customers)
+    return mart.customer_master(t.customers, _current(spark, root), crosswalk)
+
+
 # ---------------------------------------------------------------- graphs
 
 def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:

@@ -47,6 +47,19 @@ ABANDONED = "Abandoned"
 STATUSES: tuple[str, ...] = (STARTED, UNDER_OFFER, COMPLETED, ABANDONED)
 OPEN_STATUSES: tuple[str, ...] = (STARTED, UNDER_OFFER)
 
+# Standard spellings of property types and regions.
+PROPERTY_TYPES: tuple[str, ...] = ("Flat", "Detached", "Terraced", "Semi-detached")
+REGIONS: tuple[str, ...] = (
+    "North West",
+    "London",
+    "South East",
+    "Scotland",
+    "East Midlands",
+    "West Midlands",
+    "South West",
+    "Yorkshire and the Humber",
+)
+
 # Text held in completion_date and current_stage when there is no value.
 NOT_APPLICABLE = "N/A"
 
