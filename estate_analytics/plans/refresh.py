@@ -95,6 +95,18 @@ def bronze_to_silver(spark: SparkSession, bronze_root: str, silver_root: str) ->
     return row_counts(spark, _write_all(spark, tables, silver_root))
 
 
+def gold_tables(
+    facts: DataFrame, customer_transactions: DataFrame, bronze: dict[str, DataFrame]
+) -> list[tuple[str, DataFrame]]:
+    """The four gold KPI tables."""
+    return [
+        ("monthly_completed_kpis", gold.monthly_completed_kpis(facts)),
+        ("revenue_summary_monthly_prop", gold.revenue_summary_monthly_prop(facts)),
+        ("csat_prop_kpi", gold.csat_prop_kpi(bronze["csat"], bronze["deals"], bronze["customers"], bronze["homes"])),
+        ("abandoned_properties", gold.abandoned_properties(customer_transactions, bronze["homes"])),
+    ]
+
+
 def silver_to_gold(
     spark: SparkSession, bronze_root: str, silver_root: str, gold_root: str
 ) -> DataFrame:
@@ -109,13 +121,7 @@ def silver_to_gold(
     write_parquet(silver.transaction_facts(b["deals"], b["homes"]), facts_path)
     facts = spark.read.parquet(facts_path)
     ct = _read(spark, silver_root, "customer_transactions")
-    tables = [
-        ("monthly_completed_kpis", gold.monthly_completed_kpis(facts)),
-        ("revenue_summary_monthly_prop", gold.revenue_summary_monthly_prop(facts)),
-        ("csat_prop_kpi", gold.csat_prop_kpi(b["csat"], b["deals"], b["customers"], b["homes"])),
-        ("abandoned_properties", gold.abandoned_properties(ct, b["homes"])),
-    ]
-    written = [("transaction_facts", facts_path)] + _write_all(spark, tables, gold_root)
+    written = [("transaction_facts", facts_path)] + _write_all(spark, gold_tables(facts, ct, b), gold_root)
     return row_counts(spark, written)
 
 

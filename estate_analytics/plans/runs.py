@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.operators import quality
+from estate_analytics.operators import graph, mart, quality
 from estate_analytics.plans import jobs, refresh
 from estate_analytics.plans.increments import CurrentStateStore
 from estate_analytics.schemas import ALL_TABLES
@@ -161,3 +161,20 @@ def deal_current_state(spark: SparkSession, root: str) -> DataFrame:
     store = CurrentStateStore(spark, new_run_dir(spark, "deal-state"))
     store.merge(load_tables(spark, root).deals, "delivered")
     return store.read()
+
+
+def deal_state_history(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, "silver", "deal_state_history", jobs.deal_state_history(spark, root))
+
+
+def deal_mart(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(spark, "gold", "deal_mart", jobs.deal_mart(spark, root))
+
+
+def customer_master(spark: SparkSession, root: str) -> DataFrame:
+    """Write the crosswalk from customer ids to persons, then the master table from it."""
+    t = load_tables(spark, root)
+    clusters = graph.customer_identity_resolution(spark, t.customers).select("customer_id", "cluster_id")
+    crosswalk = _publish(spark, "gold", "customer_crosswalk", clusters)
+    master = mart.customer_master(t.customers, jobs.deal_current_state(spark, root), crosswalk)
+    return _publish(spark, "gold", "customer_master", master)
