@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.dates import date_lit, days_between, month_label, parse_iso_date
-from estate_analytics.functions.metrics import count_where, exact_mean, exact_total, percentage
+from estate_analytics.functions.metrics import MONEY, count_where, exact_mean, exact_total, percentage
 from estate_analytics.schemas import (
     ABANDONED,
     COMPLETED,
@@ -321,16 +321,23 @@ def status_month_pivot(current: DataFrame) -> DataFrame:
 
 def region_type_status_cube(current: DataFrame, homes: DataFrame) -> DataFrame:
     """Deal counts and value for all 8 groupings of (home region, property type,
-    status). ``level`` adds 1, 2, 4 for each rolled-up column in that order."""
+    status). ``level`` adds 1, 2, 4 for each rolled-up column in that order.
+
+    Deals are counted at the finest level first, so the groupings multiply those few
+    rows instead of every deal.
+    """
     joined = _with_home(current, homes).select(
         F.col("home_region").alias("region"),
         F.col("home_property_type").alias("property_type"),
         "status",
         F.col("home_valuation").alias("valuation"),
     )
-    cube = joined.cube("region", "property_type", "status").agg(
-        F.count(F.lit(1)).alias("num_deals"),
-        exact_total("valuation").alias("total_value"),
+    finest = joined.groupBy("region", "property_type", "status").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("valuation").cast(MONEY)).alias("value")
+    )
+    cube = finest.cube("region", "property_type", "status").agg(
+        F.sum("n").alias("num_deals"),
+        F.sum("value").cast("double").alias("total_value"),
         (F.grouping("region") + 2 * F.grouping("property_type") + 4 * F.grouping("status"))
         .cast("int")
         .alias("level"),

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, IDF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,7 @@ from estate_analytics.functions.text import words
 from estate_analytics.schemas import ABANDONED, COMPLETED, OPEN_STATUSES
 
 HOLDOUT_DIGITS = ("0", "1", "2")
+CATEGORY_COLUMNS = 1024
 
 
 def is_holdout(id_col: str) -> Column:
@@ -74,18 +75,13 @@ def _deal_features(current: DataFrame, homes: DataFrame, customers: DataFrame |
 
 
 def _encoder(categorical: list[str], numeric: list[str]) -> list:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical
-    ]
-    onehot = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in categorical],
-        outputCols=[f"{c}_oh" for c in categorical],
-        handleInvalid="keep",
-    )
-    assemble = VectorAssembler(
-        inputCols=[f"{c}_oh" for c in categorical] + numeric, outputCol="features"
-    )
-    return indexers + [onehot, assemble]
+    """Categories hashed into a fixed number of columns, beside the numbers.
+
+    Solicitors grow in number with the deals; hashing needs no list of their names and
+    no pass over the rows to gather one.
+    """
+    hashed = FeatureHasher(inputCols=categorical, outputCol="categories", numFeatures=CATEGORY_COLUMNS)
+    return [hashed, VectorAssembler(inputCols=["categories", *numeric], outputCol="features")]
 
 
 @dataclass

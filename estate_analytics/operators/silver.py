@@ -103,6 +103,23 @@ def property_transactions(deals: DataFrame, homes: DataFrame, customers: DataFra
     )
 
 
+def customer_transactions_from(property_transactions: DataFrame) -> DataFrame:
+    """:func:`customer_transactions` from stored :func:`property_transactions`, whose
+    rows and columns include all of its own, without joining again."""
+    return property_transactions.select(
+        "transaction_id",
+        "customer_id",
+        "full_name",
+        "email",
+        "property_id",
+        "address",
+        "valuation",
+        "status",
+        "start_date",
+        parse_iso_date("completion_date").alias("completion_date"),
+    )
+
+
 def transaction_facts(deals: DataFrame, homes: DataFrame) -> DataFrame:
     """Row-level facts for the monthly KPIs: deals ⟕ homes (property_id).
 
@@ -259,6 +276,7 @@ __all__ = [
     "customer_spend",
     "customer_summary",
     "customer_transactions",
+    "customer_transactions_from",
     "property_summary",
     "property_transactions",
     "transaction_facts",

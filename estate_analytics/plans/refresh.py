@@ -82,17 +82,23 @@ def raw_to_bronze(
 
 
 def bronze_to_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> DataFrame:
-    """Write the six silver tables from the bronze tables; ``table_name, num_rows``."""
+    """Write the six silver tables from the bronze tables; ``table_name, num_rows``.
+
+    Both detail tables of deals hold the same joined rows, so the second is taken from
+    the first as stored.
+    """
     b = {name: _read(spark, bronze_root, name) for name in RAW_TABLES}
+    details_path = table_path(silver_root, "property_transactions")
+    write_parquet(silver.property_transactions(b["deals"], b["homes"], b["customers"]), details_path)
     tables = [
-        ("customer_transactions", silver.customer_transactions(b["deals"], b["customers"], b["homes"])),
+        ("customer_transactions", silver.customer_transactions_from(spark.read.parquet(details_path))),
         ("customer_feedback", silver.customer_feedback(b["csat"], b["deals"], b["customers"])),
-        ("property_transactions", silver.property_transactions(b["deals"], b["homes"], b["customers"])),
         ("customer_summary", silver.customer_summary(b["customers"], b["csat"], b["deals"], b["homes"])),
         ("property_summary", silver.property_summary(b["homes"])),
         ("transaction_summary", silver.transaction_summary(b["deals"], b["homes"])),
     ]
-    return row_counts(spark, _write_all(spark, tables, silver_root))
+    written = [("property_transactions", details_path)] + _write_all(spark, tables, silver_root)
+    return row_counts(spark, written)
 
 
 def gold_tables(
