@@ -153,6 +153,23 @@ def test_page_text(spark):
     assert got[1] == f"Story 1 {' '.join(_words(1, 9))}"
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<div class='content has-sidebar'><p>All of it</p><div class=sidebar>links</div></div>", "All of it"),
+        ("<p>Site</p><div class='layout-sidebar'><article>All of the long text</article></div>", "All of the long text"),
+        ("<article class='post comments-open'>All of it<div class=comments>Nice</div></article>", "All of it"),
+        ("<article class='post comment'>All of it</article><div class=comments><article>Nice</article></div>", "All of it"),
+        ("<div>A story of some length</div><div class=related><article>Read on</article></div>", "A story of some length"),
+        ("<article>A <a href='/wiki/Hidden_Markov_model' title='class=ad'>hidden Markov</a> model</article>", "A hidden Markov model"),
+        ("<article>Seen<p><span data-hidden=no>too</span><span hidden>not</span></article>", "Seen too"),
+    ],
+)
+def test_names_of_furniture_spare_the_article(page, text):
+    inside, outside = html_text.page_blocks(page)
+    assert " ".join(inside or outside) == text
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
