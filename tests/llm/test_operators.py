@@ -24,6 +24,7 @@ from estate_analytics.llm import (
     toxicity,
 )
 
+PAGES = "page_id bigint, url string, html string"
 DOCS = "doc_id bigint, text string, source string, n_words string"
 
 
@@ -170,6 +171,14 @@ def test_names_of_furniture_spare_the_article(page, text):
     assert " ".join(inside or outside) == text
 
 
+def test_a_rare_notice_is_found_on_a_large_host(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "PAGES_PER_SHARD", 1)
+    notice = "<div>The town hall is closed until the end of May</div>"
+    pages = [(k, "http://h.example/", f"{notice if k < 2 else ''}<div>{' '.join(_words(k, 30))}</div>") for k in range(12)]
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(pages, PAGES)).collect()}
+    assert got == {k: " ".join(_words(k, 30)) for k in range(12)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
