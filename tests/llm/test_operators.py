@@ -171,6 +171,23 @@ def test_names_of_furniture_spare_the_article(page, text):
     assert " ".join(inside or outside) == text
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    menu = "<div>Home of the best news in the whole wide town</div>"
+    story = [f"<div>{' '.join(_words(k, 40))}</div>" for k in range(6)]
+    pages = [(k, f"http://h.example/{k}", menu + story[k]) for k in range(4)]
+    pages += [(0, "http://h.example/0", menu + story[0]), (11, "http://h.example/second", menu + story[1])]
+    pages += [(12, "http://h.example/print", f"{story[2]}<div>Printed today</div>")]
+    # Hosts with nothing but a page and its copy.
+    pages += [(k, f"http://twice.example/{k}", story[4]) for k in (20, 21)]
+    pages += [(30, "http://print.example/", menu + story[5]), (31, "http://print.example/print", story[5])]
+    rows = html_text.extract_text(spark.createDataFrame(pages, PAGES)).collect()
+    assert len(rows) == len(pages)
+    stories = {0: 0, 1: 1, 2: 2, 3: 3, 11: 1, 12: 2, 20: 4, 21: 4, 30: 5, 31: 5}
+    for row in rows:
+        assert " ".join(_words(stories[row["page_id"]], 40)) in row["text"]
+        assert row["page_id"] == 30 or "best news" not in row["text"]
+
+
 def test_a_rare_notice_is_found_on_a_large_host(spark, monkeypatch):
     monkeypatch.setattr(html_text, "PAGES_PER_SHARD", 1)
     notice = "<div>The town hall is closed until the end of May</div>"
