@@ -35,7 +35,7 @@ _IDENTIFIER = re.compile(
     r"""\b(?:user(?:_?name|_?id)?|login|client_?id|account(?:_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@+_.-]{3,}""", re.I | re.A
 )
 _IDENTIFIER_NAMES = ("user", "login", "client", "account")
-_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,128}={0,2}(?![A-Za-z0-9+/_-])")
+_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}+={0,2}(?![A-Za-z0-9+/_-])")
 _ENDPOINT = re.compile(
     r"\b[a-z][a-z0-9+.-]{1,15}://[A-Za-z0-9._~:/?#@!$&'()*+,;=%-]{4,}"
     r"|\b(?:host(?:name)?|server|endpoint)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9.:-]{4,}",

@@ -145,6 +145,14 @@ def test_weak_parts_need_each_other():
     assert credentials.redacted("a password = hunter22 b") == "a [secret] b"
 
 
+def test_long_keys_are_linked():
+    # A made-up key of 200 characters.
+    key = "aB3dE5fG7hI9jK1lM3nO5pQ7rS9tU1vWxY2zA4bC" * 5
+    assert credentials.linked_parts(f"x {key} y", []) == []
+    assert ("key", 9, 209) in credentials.linked_parts(f"user=bob {key} y", [])
+    assert key not in credentials.redacted(f"user=bob {key} y")
+
+
 def test_page_text(spark):
     menu = "<div>Home of the best news in the whole wide town</div>"
     pages = [(k, "http://h.example/", f"<body>{menu}<div>Story {k} {' '.join(_words(k, 9))}</div>") for k in range(3)]
