@@ -94,25 +94,33 @@ class PhraseModel:
         return self.languages[totals.index(best)], 1 - best / others[0] if others else 1.0
 
 
-def language_samples(labelled: DataFrame, rows: int = 200, chars: int = 30_000) -> dict[str, str]:
-    """A bounded sample of each language in ``labelled`` (``doc_id, text, lang``).
-
-    At most ``rows`` rows for each language, those with the least hash of ``doc_id``, and
-    an equal share of ``chars`` characters from each. Each task forwards at most ``rows``
-    rows for each language, so a common language gathers nowhere.
+def language_samples(labelled: DataFrame, rows: int = 200, excerpt: int = 150) -> dict[str, str]:
+    """A bounded sample of each language in ``labelled`` (``text, lang``).
+
+    At most ``rows`` distinct texts for each language, those with the least hash, and about
+    ``excerpt`` characters from each, so that every one of them counts. If a language has
+    fewer texts, each gives more, up to 2,000 characters. An excerpt starts at a place that
+    the text's hash chooses, since many texts can begin alike. Each task forwards at most
+    ``rows`` hashes for each language, so a common language gathers nowhere.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    known = known.select("lang", "text", F.xxhash64("text").alias("hash"))
+    order = Window.partitionBy("lang").orderBy("hash")
+    least = known.select("lang", "hash").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows)
+    start = F.pmod(F.xxhash64("hash"), F.greatest(F.length("text") - 1999, F.lit(1))).cast("int")
     chosen = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-        .select("doc_id", "lang", F.substring("text", 1, 2000).alias("text"))
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= rows)
+        known.join(F.broadcast(least), ["lang", "hash"])
+        .withColumn("start", start)
+        .select("lang", "place", "start", F.substring("text", F.col("start") + 1, F.lit(2000)).alias("text"))
+        .dropDuplicates(["lang", "place"])
     )
     parts: dict[str, list[str]] = {}
     for row in chosen.orderBy("lang", "place").collect():
-        parts.setdefault(row["lang"], []).append(" ".join(words(row["text"])))
+        found = words(row["text"])
+        # The first word of an excerpt from within a text may be cut.
+        parts.setdefault(row["lang"], []).append(" ".join(row["start"] and found[1:] or found))
     return {
-        lang: f" {' '.join(t[: max(200, chars // len(texts))] for t in texts)} "[:chars]
+        lang: f" {' '.join(t[: rows * excerpt // len(texts)] for t in texts)} "
         for lang, texts in parts.items()
         if any(texts)
     }

@@ -204,6 +204,15 @@ def test_a_rare_notice_is_found_on_a_large_host(spark, monkeypatch):
     assert got == {k: " ".join(_words(k, 30)) for k in range(12)}
 
 
+def test_language_samples_reach_all_of_distinct_texts(spark):
+    own = [letter * 5 for letter in "abcdefghij"]
+    texts = ["copy " * 50] * 300 + ["opening " * 300 + f"{word} " * 4000 for word in own]
+    labelled = spark.createDataFrame([(k, text, "en") for k, text in enumerate(texts)], "doc_id bigint, text string, lang string")
+    sample = languages.language_samples(labelled, rows=11)["en"].split()
+    assert "copy" in sample
+    assert sum(word in sample for word in own) >= 8
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
