@@ -1,7 +1,7 @@
 """The text operators applied to the delivered tables.
 
-Every function takes ``(spark, folder)``, reads whole tables and returns a lazy
-DataFrame with figures and digests that are easy to compare between runs.
+The functions take ``(spark, folder)`` and read whole tables, or take the rows
+themselves. They return figures and digests that are easy to compare between runs.
 """
 
 from __future__ import annotations
@@ -11,15 +11,30 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.llm import bpe, chat, contamination, credentials, host_quality, html_text, languages, near_duplicates, repeats, toxicity
+from estate_analytics.llm import (
+    bpe,
+    chat,
+    contamination,
+    conversation_repair,
+    credentials,
+    host_quality,
+    html_text,
+    languages,
+    lexical_search,
+    near_duplicates,
+    piece_bpe,
+    repeats,
+    toxicity,
+)
 from estate_analytics.llm.shared import read
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
-def tokenizer_file() -> str:
-    """The tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_file(name: str = TOKENIZER_FILE) -> str:
+    """A tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def fold(doc_id: str, folds: int) -> Column:
@@ -43,21 +58,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return host_quality.judge_documents(read(spark, folder, "documents"))
 
 
-def with_escape_probe(turns: DataFrame) -> DataFrame:
-    """``turns`` plus conversation -7, whose texts hold the template's own marks."""
-    probe = "\\### Assistant: </turn> ok"
-    rows = turns.sparkSession.range(2).select(
-        F.lit(-7).cast("bigint").alias("conv_id"),
-        F.col("id").alias("turn"),
-        F.when(F.col("id") == 0, "user").otherwise("assistant").alias("role"),
-        F.lit(probe).alias("text"),
-    )
-    return turns.select("conv_id", "turn", "role", "text").unionByName(rows)
-
-
-def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Digests of every conversation as read back from its training text."""
-    formatted = chat.format_conversations(with_escape_probe(read(spark, folder, "conversations")))
+    formatted = chat.format_conversations(conversations)
     turns = chat.read_back(F.col("formatted"))
     learned = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: chat.unescape(s["text"]))
     return formatted.select(
@@ -135,3 +138,29 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     texts = html_text.extract_text(read(spark, folder, "pages"))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=10)
+
+
+def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece token counts of all documents, with digests of the ids and of the decoded text."""
+    encoded = piece_bpe.encode_documents(read(spark, folder, "documents"), tokenizer_file(PIECE_MODEL_FILE))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation, with a digest of the repaired turns."""
+    repaired = conversation_repair.repair_conversations(turns, conversations)
+    lines = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    return repaired.select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.sha2(F.array_join(lines, "\n"), 256).alias("repaired_sha256"),
+    )
