@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estate_analytics.functions.dates import date_lit, days_between, month_label, parse_iso_date
+from estate_analytics.functions.dates import date_lit, days_between, month_label, parse_iso_date, utc_date
 from estate_analytics.functions.keys import fresh_key
 from estate_analytics.functions.metrics import count_where
 from estate_analytics.functions.text import stripped
@@ -41,11 +41,6 @@ def parse_delivered_date(c: str) -> Column:
     return F.coalesce(parse_iso_date(c), british)
 
 
-def utc_date(c: str) -> Column:
-    """The day of a timestamp in UTC, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(c)) / 86400).cast("int"))
-
-
 def _looked_up(rows: DataFrame, source: DataFrame, key: str, **values: Column) -> DataFrame:
     """``rows`` with each of ``values`` of the ``source`` rows whose ``key`` matches:
     the single distinct value that is not null, or null if there are none or several."""
@@ -122,7 +117,7 @@ def deal_mart(
     )
 
 
-def _well_dated(mart: DataFrame) -> DataFrame:
+def well_dated(mart: DataFrame) -> DataFrame:
     """Deals with a known status that did not close before they started."""
     return mart.where(F.col("status").isNotNull() & F.coalesce(F.col("closed_date") >= F.col("start_date"), F.lit(True)))
 
@@ -136,7 +131,7 @@ def team_backlog_monthly(mart: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Dat
     """
     last = date_lit(as_of.replace(day=1))
     counts = (
-        _well_dated(mart)
+        well_dated(mart)
         .groupBy("team", "status", F.trunc("start_date", "month").alias("began"), F.trunc("closed_date", "month").alias("ended"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -187,7 +182,7 @@ def completion_share_curve(mart: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> D
     today = date_lit(as_of)
     closed = F.coalesce(F.col("closed_date") <= today, F.lit(False))
     per_day = (
-        _well_dated(mart)
+        well_dated(mart)
         .where(F.col("start_date") <= today)
         .groupBy("property_type", days_between(F.when(closed, F.col("closed_date")).otherwise(today), "start_date").alias("days"))
         .agg(

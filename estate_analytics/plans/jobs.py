@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.operators import (
+    asof,
     comments,
     distribution,
     gold,
@@ -397,3 +398,8 @@ def completion_days_model(spark: SparkSession, root: str) -> DataFrame:
 
 def comment_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
     return models.fill_missing_scores(load_tables(spark, root).csat)
+
+
+def deal_state_at_survey(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return asof.deal_state_at_survey(t.csat, t.deals)

@@ -7,13 +7,16 @@ layers it needs and returns the row counts it reports, read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.operators import graph, mart, quality
+from estate_analytics.operators import forecast, graph, mart, quality
 from estate_analytics.plans import jobs, refresh
 from estate_analytics.plans.increments import CurrentStateStore
-from estate_analytics.schemas import ALL_TABLES
+from estate_analytics.schemas import ALL_TABLES, DEFAULT_AS_OF
 from estate_analytics.session import new_run_dir
 from estate_analytics.sources.layers import Layout, write_parquet
 from estate_analytics.sources.tables import load_tables
@@ -178,3 +181,13 @@ def customer_master(spark: SparkSession, root: str) -> DataFrame:
     crosswalk = _publish(spark, "gold", "customer_crosswalk", clusters)
     master = mart.customer_master(t.customers, jobs.deal_current_state(spark, root), crosswalk)
     return _publish(spark, "gold", "customer_master", master)
+
+
+def open_deal_forecast(
+    spark: SparkSession, root: str, as_of: tuple[dt.date, ...] = (DEFAULT_AS_OF, dt.date(2025, 6, 30))
+) -> DataFrame:
+    """The forecast for the extract date, and one from half a year before, whose months can be
+    compared with what happened. Both read the mart as stored once."""
+    deals = deal_mart(spark, root)
+    parts = [forecast.open_deal_forecast(deals, day) for day in as_of]
+    return functools.reduce(DataFrame.unionByName, parts)
