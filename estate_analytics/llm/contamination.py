@@ -4,9 +4,10 @@ Item-sized windows of a document are compared with the benchmark's items by SimH
 fingerprints, and candidates are verified by the exact similarity of their weighted
 word shingles. Everything is DataFrame functions; no Python runs on the executors.
 
-A window that passes must share a shingle with its item. So fingerprints are only taken
-of windows that line up with such a shingle, which leaves out most of the text and no
-possible find.
+A window that passes shares most of its shingles with its item, in whatever order. So a
+document is looked at only if enough shingles of one item stand in it, and windows are taken
+only where enough of them lie within the item's length. Of all windows, the best starts at
+such a shingle or ends with the text. That leaves out most of the text and no possible find.
 """
 
 from __future__ import annotations
@@ -14,14 +15,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estate_analytics.llm.postings import with_small_side
 from estate_analytics.llm.shared import SPACES, stored
 
 SHINGLE_WORDS = 5
 MIN_PCT = 75
 #: Fingerprints of 63 bits that differ in at most this many agree in one of as many
-#: blocks plus one. Sets three quarters alike differ in 11 bits on average.
-RADIUS = 20
-BROADCAST_ROWS = 200_000
+#: blocks plus one. Windows three quarters alike differ in 11 bits on average, with a
+#: standard deviation of 3, so five deviations more lose none.
+RADIUS = 26
+#: Every third shingle is enough to find a text by, from this similarity on.
+SPARSE_MIN_PCT = 70
 
 
 def with_words(rows: DataFrame, *keys: str) -> DataFrame:
@@ -105,40 +109,64 @@ def find_contamination(
     items = with_shingles(benchmark, "item_id").where(F.size("shingles") > 0).dropDuplicates(["item_id"])
     items = items.join(with_fingerprints(items, "item_id"), "item_id").withColumnRenamed("total", "size")
     items = stored(items, "benchmark-items")
+    held = items.select("item_id", "size", F.explode(F.array_distinct("shingles")).alias("shingle"))
     texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
 
-    # Where a shingle of an item stands in a text, the item would start so far ahead of it.
-    # Of three shingles in a row of a match at least one is shared, but for the shortest items.
-    every = 3 if (items.agg(F.min("size")).first()[0] or 0) >= 3 else 1
-    placed = items.select("size", F.posexplode("shingles").alias("offset", "shingle")).distinct()
-    starts = stored(
+    def strangers(size: Column) -> Column:
+        """How many shingles of a matching window can be missing from its item."""
+        return F.floor(size * (100 - min_pct) / (100 + min_pct))
+
+    size = F.least("size", "n")  # of a window: the whole text if that is shorter than the item
+    sparse = min_pct >= SPARSE_MIN_PCT and (items.agg(F.min("size")).first()[0] or 0) >= 3
+    every = 3 if sparse else 1
+    enough = F.greatest(F.floor(size / every) - strangers(size), F.lit(1))
+    suspects = (
         with_anchors(texts, every, "doc_id")
-        .join(placed, "shingle")
-        .select("doc_id", "size", F.greatest(F.least(F.col("at") - F.col("offset"), F.col("n") - F.col("size")), F.lit(0)).alias("start"))
+        .join(held, "shingle")
+        .groupBy("doc_id", "item_id", "size", "n")
+        .agg(F.count(F.lit(1)).alias("found"))
+        .where(F.col("found") >= enough)
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("size", "start")).alias("places")),
-        "benchmark-places",
+        .agg(F.collect_set("item_id").alias("items"))
     )
-    few = starts.count() <= BROADCAST_ROWS
-    windows = (
-        with_shingles(texts.join(F.broadcast(starts) if few else starts, "doc_id"), "doc_id", "places")
-        .select("doc_id", "shingles", F.explode("places").alias("place"))
-        .select(
-            "doc_id", "place.size", "place.start", F.slice("shingles", F.col("place.start") + 1, F.col("place.size")).alias("shingles")
-        )
-        .withColumn("window", F.xxhash64("doc_id", "size", "start", "shingles"))
-        .dropDuplicates(["window"])
+    suspects = stored(suspects, "benchmark-suspects")
+    suspected = with_small_side(texts, suspects, "items").where("items IS NOT NULL").withColumn("text_id", F.xxhash64("doc_id", "text"))
+    shingled = stored(with_shingles(suspected, "text_id", "doc_id"), "benchmark-texts").dropDuplicates(["text_id"])
+
+    # Where each item's shingles stand in a text; a window may start where enough follow in time.
+    need = size - strangers(size)
+    places = (
+        shingled.select("text_id", F.size("shingles").alias("n"), F.posexplode("shingles").alias("at", "shingle"))
+        .join(held, "shingle")
+        .groupBy("text_id", "n", "item_id", "size")
+        .agg(F.sort_array(F.collect_list("at")).alias("hits"))
+        .select("text_id", "item_id", size.alias("length"), F.col("n") - size, need.cast("int"), "hits")
+        .toDF("text_id", "item_id", "length", "last", "need", "hits")
+        .where(F.size("hits") >= F.col("need"))
+        .select("*", F.posexplode("hits").alias("k", "at"))
+        .where(F.get("hits", F.col("k") + F.col("need") - 1) < F.col("at") + F.col("length"))
+        .select("text_id", "item_id", "length", F.least("at", "last").alias("start"))
+        .distinct()
+    )
+    windows = stored(
+        shingled.join(places, "text_id").select(
+            F.xxhash64("text_id", "item_id", "start").alias("window"),
+            "doc_id",
+            "item_id",
+            "start",
+            F.slice("shingles", F.col("start") + 1, F.col("length")).alias("shingles"),
+        ),
+        "benchmark-windows",
     )
-    windows = stored(windows, "benchmark-windows")
-    marked = stored(with_fingerprints(windows, "window", "doc_id", "start", "size"), "benchmark-fingerprints")
+    marked = stored(with_fingerprints(windows, "window", "doc_id", "item_id", "start"), "benchmark-fingerprints")
 
     def blocks(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.select(*keys, "size", "fingerprint", F.explode(fingerprint_blocks(F.col("fingerprint"), radius)).alias("block"))
+        return rows.select(*keys, "item_id", "fingerprint", F.explode(fingerprint_blocks(F.col("fingerprint"), radius)).alias("block"))
 
     a = blocks(marked, "window", "doc_id", "start", "total")
-    b = blocks(items, "item_id").withColumnRenamed("fingerprint", "item_fingerprint")
+    b = blocks(items, "size").withColumnRenamed("fingerprint", "item_fingerprint")
     candidates = (
-        a.join(b, ["size", "block"])
+        a.join(b, ["item_id", "block"])
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
         .select("window", "doc_id", "start", "total", "item_id", "size")
         .distinct()
@@ -152,7 +180,7 @@ def find_contamination(
         .agg(F.sum(F.least("weight", "item_weight")).alias("common"))
     )
     similarity = F.col("common") / (F.col("total") + F.col("size") - F.col("common"))
-    best = F.max_by(F.struct("start", "size"), F.struct("common", -F.col("start")))
+    best = F.max_by(F.struct("start", "total"), F.struct(similarity, -F.col("start")))
     return (
         shared.where(100 * F.col("common") >= min_pct * (F.col("total") + F.col("size") - F.col("common")))
         .groupBy("doc_id", "item_id")
@@ -162,6 +190,6 @@ def find_contamination(
             "item_id",
             "similarity",
             F.col("best.start").alias("start_word"),
-            (F.col("best.size") + SHINGLE_WORDS - 1).alias("n_words"),
+            (F.col("best.total") + SHINGLE_WORDS - 1).alias("n_words"),
         )
     )
