@@ -41,6 +41,7 @@ _ENDPOINT = re.compile(
     r"|\b(?:host(?:name)?|server|endpoint)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9.:-]{4,}",
     re.A,
 )
+_URL_PATH = re.compile(r"\b[a-z][a-z0-9+.-]{1,15}://[A-Za-z0-9._~:/@!$&'()*+,;%-]+", re.A)
 _ENDPOINT_NAMES = ("://", "host", "server", "endpoint")
 
 Span = tuple[str, int, int]
@@ -66,10 +67,11 @@ def _looks_random(key: str) -> bool:
 def linked_parts(text: str, clear: list[Span], scope: int = SCOPE) -> list[Span]:
     """The weak parts near enough to complementary ones.
 
-    An interval join of the parts on their positions: a part's scope reaches ``scope``
-    characters to either side. A random looking key needs an identifier, a user name or
-    an endpoint needs a secret, clear or weak, whose scope it overlaps. A key that only
-    meets an endpoint needs an identifier too.
+    An interval join of the parts on their positions: two parts meet if they stand apart by
+    at most ``scope`` characters, so none supports itself. A random looking key needs an
+    identifier or an access key. A user name or an endpoint needs a secret: an assigned one, such a
+    key, or a hex string that meets both a user name and an endpoint, since one alone may
+    be a checksum. What stands inside a URL is part of the URL.
     """
     lowered = text.lower()
     identifiers: list[Span] = []
@@ -81,30 +83,31 @@ def linked_parts(text: str, clear: list[Span], scope: int = SCOPE) -> list[Span]
     access = [s for s in clear if s[0] == "access"]
     if not identifiers and not endpoints and not access:
         return []
-    secrets = [s for s in clear if s[0] != "access"]
 
     def near(parts: list[Span], others: list[Span]) -> list[Span]:
         # Matches of one kind don't overlap, so starts and ends are in one order.
         kept: set[Span] = set()
         for kind in {s[0] for s in others}:
             rows = sorted(s[1:] for s in others if s[0] == kind)
-            ends = [e for _, e in rows]
+            starts, ends = [a for a, _ in rows], [b for _, b in rows]
             for part in parts:
-                at = bisect.bisect_left(ends, part[1] - scope)
-                if at < len(rows) and rows[at][0] <= part[2] + scope:
+                before = bisect.bisect_right(ends, part[1]) - 1
+                after = bisect.bisect_left(starts, part[2])
+                if (before >= 0 and ends[before] >= part[1] - scope) or (after < len(rows) and starts[after] <= part[2] + scope):
                     kept.add(part)
         return [p for p in parts if p in kept]
 
-    taken = sorted(s[1:] for s in clear)
+    taken = sorted(s[1:] for s in clear + endpoints)
     starts = [s for s, _ in taken]
 
     def free(start: int, end: int) -> bool:
         at = bisect.bisect_left(starts, end)
-        return not any(e > start for _, e in taken[max(0, at - 3) : at])
+        return not any(e > start for _, e in taken[max(0, at - 4) : at])
 
     keys = [("key", *m.span()) for m in _KEY.finditer(text) if _looks_random(m[0]) and free(*m.span())]
     keys = near(keys, identifiers + access)
-    secrets += keys
+    hashes = near(near([s for s in clear if s[0] == "hex"], identifiers), endpoints)
+    secrets = [s for s in clear if s[0] == "assign"] + keys + hashes
     return keys + near(identifiers, secrets) + near(endpoints, secrets + access)
 
 
@@ -133,12 +136,20 @@ def find_secrets(documents: DataFrame, scope: int = SCOPE) -> DataFrame:
 
 
 def redacted(text: str | None, mark: str = "[secret]") -> str | None:
-    """``text`` with every found span, overlapping ones merged, replaced by ``mark``."""
+    """``text`` with every found span, overlapping ones merged, replaced by ``mark``.
+
+    A hex string in the path of a URL names a page or a commit and stays.
+    """
     if not text:
         return text
     clear = clear_secrets(text)
+    found = sorted(s[1:] for s in clear + linked_parts(text, clear))
+    if "://" in text:
+        paths = [m.span() for m in _URL_PATH.finditer(text)]
+        hashes = {s[1:] for s in clear if s[0] == "hex"}
+        found = [s for s in found if s not in hashes or not any(a <= s[0] and s[1] <= b for a, b in paths)]
     parts, at = [], 0
-    for start, end in sorted(s[1:] for s in clear + linked_parts(text, clear)):
+    for start, end in found:
         if start >= at:
             parts += (text[at:start], mark)
         at = max(at, end)

@@ -153,6 +153,19 @@ def test_long_keys_are_linked():
     assert key not in credentials.redacted(f"user=bob {key} y")
 
 
+def test_addresses_and_checksums_are_plain_text():
+    checksum = "0123456789abcdef0123456789abcdef01234567"
+    commit = f"See https://example.org/repo/commit/{checksum} for the fix."
+    assert credentials.redacted(commit) == commit
+    listed = f"Get https://example.org/file.zip (sum {checksum}), user: bob."
+    assert credentials.redacted(listed.replace(", user: bob", "")) == "Get https://example.org/file.zip (sum [secret])."
+    guide = "user: bob, see https://example.org/Guide/Chapter2/With/A/Long/Path/Inside"
+    assert credentials.redacted(guide) == guide
+    # A made-up credential of three parts.
+    assert credentials.redacted(f"user=bob {checksum} host=db.example") == "[secret] [secret] [secret]"
+    assert credentials.redacted("see https://example.org/?token=abcdef99 now") == "see https://example.org/?[secret] now"
+
+
 def test_page_text(spark):
     menu = "<div>Home of the best news in the whole wide town</div>"
     pages = [(k, "http://h.example/", f"<body>{menu}<div>Story {k} {' '.join(_words(k, 9))}</div>") for k in range(3)]
