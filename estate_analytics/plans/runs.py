@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.operators import forecast, graph, mart, quality
-from estate_analytics.plans import jobs, refresh
+from estate_analytics.operators import chains, forecast, graph, mart, quality
+from estate_analytics.plans import jobs, pseudonyms, refresh
 from estate_analytics.plans.increments import CurrentStateStore
 from estate_analytics.schemas import ALL_TABLES, DEFAULT_AS_OF
 from estate_analytics.session import new_run_dir
@@ -191,3 +192,15 @@ def open_deal_forecast(
     deals = deal_mart(spark, root)
     parts = [forecast.open_deal_forecast(deals, day) for day in as_of]
     return functools.reduce(DataFrame.unionByName, parts)
+
+
+def moving_chains(spark: SparkSession, root: str) -> DataFrame:
+    return chains.moving_chains(spark, deal_mart(spark, root))
+
+
+def pseudonymised_copy(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+    """Write a copy of the tables without personal data, and return the detail table of deals
+    built from it. Without a ``key`` the copy gets one of its own that nobody keeps."""
+    copy = Layout(new_run_dir(spark, "pseudonymised")).layer("bronze")
+    pseudonyms.pseudonymised_copy(spark, root, copy, key or secrets.token_bytes(32))
+    return jobs.property_transactions(spark, copy)
