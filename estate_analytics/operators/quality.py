@@ -176,14 +176,21 @@ def deal_rejection_reason(as_of: dt.date = DEFAULT_AS_OF) -> Column:
     return _first_failure(rules)
 
 
+def judged_deals(deals: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Raw deal rows with the ``reason`` to reject them, null for valid ones."""
+    return deals.withColumn("reason", deal_rejection_reason(as_of))
+
+
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid rows, rejected rows with ``reason``)."""
+    return judged.where(F.col("reason").isNull()).drop("reason"), judged.where(F.col("reason").isNotNull())
+
+
 def quarantine_invalid_deals(
     deals: DataFrame, as_of: dt.date = DEFAULT_AS_OF
 ) -> tuple[DataFrame, DataFrame]:
     """Split raw deal rows into (valid rows, rejected rows with ``reason``)."""
-    tagged = deals.withColumn("reason", deal_rejection_reason(as_of))
-    valid = tagged.where(F.col("reason").isNull()).drop("reason")
-    rejected = tagged.where(F.col("reason").isNotNull())
-    return valid, rejected
+    return split_judged(judged_deals(deals, as_of))
 
 
 def latest_deal_facts(deals: DataFrame) -> DataFrame:
@@ -206,10 +213,10 @@ def _surveys_with_latest(csat: DataFrame, deals: DataFrame) -> DataFrame:
     return csat.join(latest, csat["transaction_id"] == latest["_latest_tid"], "left")
 
 
-def quarantine_invalid_surveys(
+def judged_surveys(
     csat: DataFrame, deals: DataFrame, as_of: dt.date = DEFAULT_AS_OF
-) -> tuple[DataFrame, DataFrame]:
-    """Split survey rows into (valid rows, rejected rows with ``reason``).
+) -> DataFrame:
+    """Survey rows with the ``reason`` to reject them, null for valid ones.
 
     Rules in order: score, orphan, abandoned (the deal's latest row), date
     (before the latest row's start or after ``as_of``).
@@ -227,10 +234,14 @@ def quarantine_invalid_surveys(
             | (F.col("survey_date") > date_lit(as_of)),
         ),
     ]
-    tagged = joined.select(*[csat[c] for c in cols], _first_failure(rules).alias("reason"))
-    valid = tagged.where(F.col("reason").isNull()).drop("reason")
-    rejected = tagged.where(F.col("reason").isNotNull())
-    return valid, rejected
+    return joined.select(*[csat[c] for c in cols], _first_failure(rules).alias("reason"))
+
+
+def quarantine_invalid_surveys(
+    csat: DataFrame, deals: DataFrame, as_of: dt.date = DEFAULT_AS_OF
+) -> tuple[DataFrame, DataFrame]:
+    """Split survey rows into (valid rows, rejected rows with ``reason``)."""
+    return split_judged(judged_surveys(csat, deals, as_of))
 
 
 # ---------------------------------------------------------------- repeats and ids

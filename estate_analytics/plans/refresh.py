@@ -9,6 +9,7 @@ readiness gate. Any failure propagates: the run stops at the first failed layer.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from estate_analytics.operators import gold, quality, silver
 from estate_analytics.schemas import RAW_TABLES, schema_of
-from estate_analytics.sources.csv import read_csv, read_raw_table, write_csv
-from estate_analytics.sources.layers import Layout, row_counts, write_parquet
+from estate_analytics.sources.csv import large_files, read_csv, read_raw_table, write_csv
+from estate_analytics.sources.layers import Layout, computed_once, row_counts, write_parquet
 from estate_analytics.sources.tables import if_present, table_path
 
 SILVER_TABLES = (
@@ -72,7 +73,13 @@ def raw_to_bronze(
 ) -> DataFrame:
     """Load each raw CSV folder ``<raw_root>/<table>`` with its declared schema
     (no inference, no filtering, trimming or deduplication) and replace the
-    bronze Parquet table of the same name. Returns ``table_name, num_rows``."""
+    bronze Parquet table of the same name. Returns ``table_name, num_rows``.
+
+    Text may hold line breaks, so one task reads each file from its start to its end. Files
+    too large for that are named in a warning; deliver them in parts."""
+    for name in tables:
+        for row in large_files(spark, f"{raw_root.rstrip('/')}/{name}").limit(10).collect():
+            warnings.warn(f"{row['path']} is read by one task and has {row['length']} bytes", stacklevel=2)
     written = _write_all(
         spark,
         [(name, read_raw_table(spark, f"{raw_root.rstrip('/')}/{name}", name)) for name in tables],
@@ -214,7 +221,8 @@ def daily_refresh(
         return spark.read.parquet(path)
 
     def raw(path: str, name: str) -> DataFrame:
-        return read_csv(spark, path, schema_of(name), multi_line=True)
+        # One row is enough to pass; the load itself parses the rest.
+        return read_csv(spark, path, schema_of(name), multi_line=True).limit(1)
 
     run("bronze", _existing(spark, raw_paths, raw),
         lambda: raw_to_bronze(spark, raw_root, bronze_root))
@@ -234,12 +242,12 @@ def daily_refresh(
     return row_counts(spark, written)
 
 
-def load_with_quarantine(
-    spark: SparkSession, valid: DataFrame, rejected: DataFrame, bronze_path: str, quarantine_path: str
-) -> DataFrame:
-    """Write validated rows to bronze and rejected rows (with ``reason``) to a
-    quarantine table; ``table_name, num_rows`` of both. Every input row lands in
-    exactly one of them, since the split is on whether a reason exists."""
-    write_parquet(valid, bronze_path)
-    write_parquet(rejected, quarantine_path)
+def load_with_quarantine(spark: SparkSession, judged: DataFrame, bronze_path: str, quarantine_path: str) -> DataFrame:
+    """Write the valid of ``judged`` rows to bronze and the rest, with their ``reason``, to a
+    quarantine table; ``table_name, num_rows`` of both. The rows are judged once, and
+    each lands in exactly one table, since the split is on whether a reason exists."""
+    with computed_once(judged, "judged") as rows:
+        valid, rejected = quality.split_judged(rows)
+        write_parquet(valid, bronze_path)
+        write_parquet(rejected, quarantine_path)
     return row_counts(spark, [("bronze", bronze_path), ("quarantine", quarantine_path)])

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.operators import chains, forecast, graph, mart, quality
-from estate_analytics.plans import jobs, pseudonyms, refresh
-from estate_analytics.plans.increments import CurrentStateStore
+from estate_analytics.plans import deal_state, jobs, pseudonyms, refresh
 from estate_analytics.schemas import ALL_TABLES, DEFAULT_AS_OF
 from estate_analytics.session import new_run_dir
 from estate_analytics.sources.layers import Layout, write_parquet
@@ -140,9 +139,8 @@ def quarantine_invalid_deals(spark: SparkSession, root: str) -> DataFrame:
     """Validate deal rows: valid ones to bronze, the rest to quarantine with
     their first broken rule; returns the quarantine table."""
     layout = Layout(new_run_dir(spark, "deal-quarantine"))
-    valid, rejected = quality.quarantine_invalid_deals(load_tables(spark, root).deals)
     refresh.load_with_quarantine(
-        spark, valid, rejected, layout.table("bronze", "deals"), layout.table("quarantine", "deals")
+        spark, quality.judged_deals(load_tables(spark, root).deals), layout.table("bronze", "deals"), layout.table("quarantine", "deals")
     ).collect()
     return spark.read.parquet(layout.table("quarantine", "deals"))
 
@@ -152,9 +150,8 @@ def quarantine_invalid_surveys(spark: SparkSession, root: str) -> DataFrame:
     quarantine with their first broken rule; returns the quarantine table."""
     layout = Layout(new_run_dir(spark, "survey-quarantine"))
     t = load_tables(spark, root)
-    valid, rejected = quality.quarantine_invalid_surveys(t.csat, t.deals)
     refresh.load_with_quarantine(
-        spark, valid, rejected, layout.table("bronze", "csat"), layout.table("quarantine", "csat")
+        spark, quality.judged_surveys(t.csat, t.deals), layout.table("bronze", "csat"), layout.table("quarantine", "csat")
     ).collect()
     return spark.read.parquet(layout.table("quarantine", "csat"))
 
@@ -162,9 +159,9 @@ def quarantine_invalid_surveys(spark: SparkSession, root: str) -> DataFrame:
 def deal_current_state(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the delivered deal rows into a fresh current-state table keyed by
     transaction_id and return the table."""
-    store = CurrentStateStore(spark, new_run_dir(spark, "deal-state"))
-    store.merge(load_tables(spark, root).deals, "delivered")
-    return store.read()
+    path = new_run_dir(spark, "deal-state")
+    deal_state.merge_batch(load_tables(spark, root).deals, path, "delivered")
+    return deal_state.read_state(spark, path)
 
 
 def deal_state_history(spark: SparkSession, root: str) -> DataFrame:

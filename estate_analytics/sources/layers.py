@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estate_analytics.session import new_run_dir
 from estate_analytics.sources.tables import table_path
 
 
@@ -23,13 +27,46 @@ class Layout:
         return table_path(self.layer(layer), name)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system, on whatever storage it lies."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` whole, so a rerun never adds rows.
 
-    The caller must not pass a ``df`` whose plan reads ``path`` itself: Spark
-    deletes the old files before the new ones are written.
+    Where a table exists, the new rows are first computed in full in a folder beside it.
+    If that fails, the last good table stays as it was. Only then are they copied over; should
+    the copy be cut off, the folder beside it still holds every row. ``df`` may read ``path``.
     """
-    df.write.mode("overwrite").parquet(path)
+    spark = df.sparkSession
+    target, files = _hadoop_path(spark, path)
+    if not files.exists(target):
+        df.write.mode("overwrite").parquet(path)
+        return
+    folder, _, name = path.rstrip("/").rpartition("/")
+    beside = f"{folder}/.{name}.new-{uuid.uuid4().hex}"  # readers of the folder pass over such a name
+    own, _ = _hadoop_path(spark, beside)
+    try:
+        df.write.parquet(beside)
+    except BaseException:
+        files.delete(own, True)
+        raise
+    spark.read.schema(df.schema).parquet(beside).write.mode("overwrite").parquet(path)
+    files.delete(own, True)
+
+
+@contextmanager
+def computed_once(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``df`` as stored rows that several writes can read; they go at the end."""
+    folder = f"{new_run_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(folder)
+    try:
+        yield df.sparkSession.read.schema(df.schema).parquet(folder)
+    finally:
+        own, files = _hadoop_path(df.sparkSession, folder)
+        files.delete(own, True)
 
 
 def row_counts(spark: SparkSession, written: list[tuple[str, str]]) -> DataFrame:

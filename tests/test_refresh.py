@@ -12,8 +12,8 @@ from compare import assert_same_rows, spark_rows
 from estate_analytics.operators import quality
 from estate_analytics.plans import refresh
 from estate_analytics.schemas import RAW_TABLES
-from estate_analytics.sources.csv import read_csv, read_raw_table, write_csv
-from estate_analytics.sources.layers import Layout
+from estate_analytics.sources.csv import large_files, read_csv, read_raw_table, write_csv
+from estate_analytics.sources.layers import Layout, write_parquet
 from estate_analytics.sources.tables import read_table, table_path
 
 
@@ -132,15 +132,10 @@ def test_exported_csv_reads_back_as_the_report(spark, odd):
 def test_quarantine_splits_every_row_exactly_once(spark, odd):
     out = _fresh()
     deals, csat = read_table(spark, odd, "deals"), read_table(spark, odd, "csat")
-    for rows, (valid, rejected) in (
-        (deals, quality.quarantine_invalid_deals(deals)),
-        (csat, quality.quarantine_invalid_surveys(csat, deals)),
-    ):
+    for rows, judged in ((deals, quality.judged_deals(deals)), (csat, quality.judged_surveys(csat, deals))):
         name = "deals" if "updated_at" in rows.columns else "csat"
         counts = dict(
-            refresh.load_with_quarantine(
-                spark, valid, rejected, f"{out}/bronze/{name}", f"{out}/quarantine/{name}"
-            ).collect()
+            refresh.load_with_quarantine(spark, judged, f"{out}/bronze/{name}", f"{out}/quarantine/{name}").collect()
         )
         assert counts["bronze"] + counts["quarantine"] == rows.count()
         both = spark.read.parquet(f"{out}/bronze/{name}").unionByName(
@@ -155,3 +150,33 @@ def test_layers_are_read_from_where_they_are_written(root):
     layout = Layout(root)
     assert layout.table("bronze", "deals") == table_path(layout.layer("bronze"), "deals")
     assert layout.table("bronze", "deals") == f"{root.rstrip('/')}/bronze/deals.parquet"
+
+
+def test_a_failed_write_leaves_the_last_good_table(spark, tmp_path):
+    path = f"{tmp_path}/part=1"  # a part of a larger table
+    write_parquet(spark.range(5), path)
+    # Fails in the last of its tasks, after others have written their rows.
+    with pytest.raises(Exception, match="broken row"):
+        write_parquet(spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("broken row"))).otherwise(F.col("id")).cast("bigint").alias("id")), path)
+    assert spark.read.parquet(path).count() == 5
+    write_parquet(spark.read.parquet(path).where("id > 1"), path)  # the new table may read the old one
+    assert spark.read.parquet(path).count() == 3
+    assert [name for name in os.listdir(tmp_path) if not name.endswith(".crc")] == ["part=1"]
+
+
+def test_a_failed_refresh_leaves_the_last_good_tables(spark, sf001):
+    raw, out = _fresh(), _fresh()
+    _stage_raw(spark, sf001, raw)
+    refresh.daily_refresh(spark, raw, out)
+    with open(f"{raw}/homes/part-broken.csv", "w", encoding="utf-8") as file:
+        file.write("property_id,address,postcode,property_type,valuation,region\np,a,1,Flat,not a number,London\n")
+    with pytest.raises(refresh.LayerFailed):
+        refresh.daily_refresh(spark, raw, out)
+    assert _same_multiset(read_table(spark, sf001, "homes"), read_table(spark, f"{out}/bronze", "homes"))
+
+
+def test_files_too_large_for_one_task_are_named(spark, sf001):
+    raw = _fresh()
+    _stage_raw(spark, sf001, raw)
+    sizes = {r["length"] for r in large_files(spark, f"{raw}/deals", max_bytes=0).collect()}
+    assert sizes and large_files(spark, f"{raw}/deals", max_bytes=max(sizes)).count() == 0

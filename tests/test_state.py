@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
 from estate_analytics.operators.state import DEAL_COLUMNS, current_state, merge_current_state
-from estate_analytics.plans.increments import CurrentStateStore
+from estate_analytics.plans import deal_state
 from estate_analytics.sources.tables import read_table
 
 SCHEMA = (
@@ -45,27 +44,15 @@ def test_merge_in_any_batches_equals_whole_and_is_idempotent(spark, odd):
     assert_same_rows(spark_rows(merge_current_state(merged, deals.where(~split))), whole)
 
 
-def test_store_skips_a_batch_merged_twice(spark, sf001):
-    deals = read_table(spark, sf001, "deals")
-    split = F.col("updated_at") < F.lit(dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc))
-    store = CurrentStateStore(spark, tempfile.mkdtemp(prefix="estate-test-state-"))
-    assert store.initialise(deals.where(split)) == 0
-    assert store.merge(deals.where(~split), "day-1") == 1
-    assert store.merge(deals.where(~split), "day-1") == 1
-    assert store.read().columns == list(DEAL_COLUMNS)
-    assert_same_rows(spark_rows(store.read()), spark_rows(current_state(deals)))
-
-
-def test_store_compacts_deltas_without_changing_the_state(spark, odd):
+def test_batches_merge_in_any_order_and_once(spark, odd, tmp_path):
     deals = read_table(spark, odd, "deals")
-    # Ten batches by the last hex digit of the id, merged into a store that
-    # compacts after every three deltas.
-    store = CurrentStateStore(spark, tempfile.mkdtemp(prefix="estate-test-state-"), compact_every=3)
-    digits = "0123456789"
-    for d in digits:
-        store.merge(deals.where(F.substring("transaction_id", -1, 1) == d), f"digit-{d}")
-    rest = deals.where(~F.substring("transaction_id", -1, 1).isin(*digits))
-    store.merge(rest, "rest")
-    kinds = [c[2] for c in store.tables.commits()]
-    assert kinds.count("base") >= 3
-    assert_same_rows(spark_rows(store.read()), spark_rows(current_state(deals)))
+    last = F.substring("transaction_id", -1, 1)
+    parts = {"new": deals.where(F.col("updated_at") >= "2025-07-01"), "old": deals.where(F.col("updated_at") < "2025-07-01"), "some": deals.where(last < "4")}
+    for batch_id in ("new", "old", "new", "some"):
+        deal_state.merge_batch(parts[batch_id], f"{tmp_path}/state", batch_id)
+    found = deal_state.read_state(spark, f"{tmp_path}/state")
+    assert found.columns == list(DEAL_COLUMNS)
+    assert_same_rows(spark_rows(found), spark_rows(current_state(deals)))
+    deal_state.combine(spark, f"{tmp_path}/state", f"{tmp_path}/combined")
+    assert spark.read.parquet(f"{tmp_path}/combined").count() == found.count()
+    assert_same_rows(spark_rows(deal_state.read_state(spark, f"{tmp_path}/combined")), spark_rows(found))
