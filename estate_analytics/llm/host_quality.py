@@ -23,13 +23,13 @@ class HostRules:
     """``min_words`` and ``max_repeat_pct`` reject a document by itself. One with more
     than ``max_symbol_pct`` symbols per hundred words, or more than ``max_dup_line_pct``
     repeated lines per hundred lines, is doubtful: it is kept only if the shrunken share
-    of failing documents of its host is below ``trusted_rate``."""
+    of failing documents of its host is below ``trusted_share`` of the usual rate."""
 
     min_words: int = 50
     max_repeat_pct: int = 50
     max_symbol_pct: int = 30
     max_dup_line_pct: int = 30
-    trusted_rate: float = 0.02
+    trusted_share: float = 0.9
 
 
 def text_figures(text: str | None) -> tuple[int, int, int, int, int, int]:
@@ -111,7 +111,8 @@ def judge_documents(documents: DataFrame, host: str = "source", rules: HostRules
     )
     alpha, beta = beta_prior(hosts)
     rates = hosts.select("host", ((F.col("failed") + alpha) / (F.col("n") + alpha + beta)).alias("host_rate"))
-    rate = F.coalesce("host_rate", F.lit(alpha / (alpha + beta)))
+    usual = alpha / (alpha + beta)
+    rate = F.coalesce("host_rate", F.lit(usual))
     return figures.join(rates, "host", "left").select(
         "doc_id",
         "n_words",
@@ -120,7 +121,7 @@ def judge_documents(documents: DataFrame, host: str = "source", rules: HostRules
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        (~F.col("base_failed") & (~F.col("doubtful") | (rate < rules.trusted_rate))).alias("kept"),
+        (~F.col("base_failed") & (~F.col("doubtful") | (rate < rules.trusted_share * usual))).alias("kept"),
         "host",
         rate.alias("host_rate"),
     )

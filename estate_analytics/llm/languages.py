@@ -65,7 +65,11 @@ class SuffixAutomaton:
 
 
 def words(text: str) -> list[str]:
-    return LETTERS.findall(text.lower())
+    found = LETTERS.findall(text.lower())
+    if all(map(str.isalpha, found)):
+        return found
+    # Fractions, raised digits and the like pass for letters in the pattern.
+    return [part for word in found for part in "".join(c if c.isalpha() else " " for c in word).split()]
 
 
 class PhraseModel:

@@ -77,6 +77,16 @@ def test_figures_and_hosts(docs):
     assert judged[9]["n_dup_lines"] == 39 and judged[9]["n_repeat_words"] == 80
 
 
+def test_hosts_decide_on_doubtful_documents(spark):
+    plain, doubtful = " ".join(_words(7, 80)), " ".join(_words(8, 80)) + " ###" * 40
+    rows = [(1, doubtful, "good"), (2, doubtful, "bad"), (3, doubtful, None), (4, plain, "bad"), (5, "too short", "good")]
+    rows += [(100 + k, " ".join(_words(100 + k, 60)), "good") for k in range(60)]
+    rows += [(200 + k, doubtful if k % 2 else " ".join(_words(200 + k, 60)), "bad") for k in range(60)]
+    judged = {r["doc_id"]: r for r in host_quality.judge_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert [judged[k]["kept"] for k in range(1, 6)] == [True, False, False, True, False]
+    assert judged[1]["host_rate"] < judged[3]["host_rate"] < judged[2]["host_rate"]
+
+
 def test_chat_text_reads_back(spark):
     turns = [(1, 0, "user", "\\### a </turn>\n\\"), (1, 1, "assistant", None), (2, 0, None, "x"), (2, 1, "a:\n\\b", "####"), (None, 0, "user", "")]
     formatted = chat.format_conversations(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string"))
@@ -117,10 +127,10 @@ def test_repeats_match_brute_force(docs, rows):
 
 def test_languages_and_empty_texts(spark):
     rows = [(k, " ".join(_words(k, 40)), "xx") for k in range(6)] + [(k, "zyx wvut zyxw srq " * 9, "yy") for k in range(6, 12)]
-    rows += [(20, "zyx srq wvut", None), (21, None, "xx"), (22, "12 !", "yy")]
+    rows += [(20, "zyx srq wvut", None), (21, None, "xx"), (22, "12 !", "yy"), (23, "\u00bd \u00b2 \u2460 \u2167", "yy")]
     found = languages.add_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), F.col("doc_id") < 12)
     got = {r["doc_id"]: r["lang_pred"] for r in found.collect()}
-    assert (got[0], got[20], got[21], got[22]) == ("xx", "yy", "und", "und")
+    assert (got[0], got[20], got[21], got[22], got[23]) == ("xx", "yy", "und", "und", "und")
 
 
 def test_toxic_terms_are_found_when_misspelled(spark):
@@ -184,6 +194,10 @@ def test_page_text(spark):
         ("<article class='post comment'>All of it</article><div class=comments><article>Nice</article></div>", "All of it"),
         ("<div>A story of some length</div><div class=related><article>Read on</article></div>", "A story of some length"),
         ("<article>A <a href='/wiki/Hidden_Markov_model' title='class=ad'>hidden Markov</a> model</article>", "A hidden Markov model"),
+        ("<article>A<p class='advert'>buy<p>story<p hidden>not this</p> goes on</article>", "A story goes on"),
+        ("<article>One<ul><li class=comment>Nice<ul><li>Yes</li></ul>indeed</li><li>two</ul></article>", "One two"),
+        ("<article><table><tr><td class=ad>buy<table><tr><td>more</td></tr></table>now<td>Three</table></article>", "Three"),
+        ("<article><p class=promo>Sale<div>Four</div></article>", "Four"),
         ("<article>Seen<p><span data-hidden=no>too</span><span hidden>not</span></article>", "Seen too"),
     ],
 )
