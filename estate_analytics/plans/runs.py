@@ -14,7 +14,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.operators import chains, forecast, graph, mart, quality
+from estate_analytics.operators import buyers, chains, forecast, graph, league, mart, quality, shifts
 from estate_analytics.plans import deal_state, jobs, pseudonyms, refresh
 from estate_analytics.schemas import ALL_TABLES, DEFAULT_AS_OF
 from estate_analytics.session import new_run_dir
@@ -201,3 +201,17 @@ def pseudonymised_copy(spark: SparkSession, root: str, key: bytes | None = None)
     copy = Layout(new_run_dir(spark, "pseudonymised")).layer("bronze")
     pseudonyms.pseudonymised_copy(spark, root, copy, key or secrets.token_bytes(32))
     return jobs.property_transactions(spark, copy)
+
+
+def solicitor_league_adjusted(spark: SparkSession, root: str) -> DataFrame:
+    return league.solicitor_league(deal_mart(spark, root))
+
+
+def distinct_buyers_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Store the buyer sketches, and answer from them alone."""
+    sketches = _publish(spark, "gold", "buyer_sketches", buyers.buyer_sketches(jobs.deal_mart(spark, root)))
+    return buyers.distinct_buyers_any_period(sketches)
+
+
+def kpi_change_points(spark: SparkSession, root: str) -> DataFrame:
+    return shifts.completion_shifts(deal_mart(spark, root))
