@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.functions.dates import utc_date
 from estate_analytics.functions.keys import fresh_key
-from estate_analytics.operators.state import PRECEDENCE, _REST
+from estate_analytics.operators.state import PRECEDENCE, REST
 
 SURVEY_COLUMNS = ("survey_id", "transaction_id", "survey_date", "score")
 
@@ -23,7 +23,7 @@ def deal_state_at_survey(csat: DataFrame, deals: DataFrame) -> DataFrame:
     or from before its first state, keep nulls.
     """
     by_day = deals.groupBy("transaction_id", utc_date("updated_at").alias("day")).agg(
-        F.max(F.struct(*PRECEDENCE, *_REST)).alias("state")
+        F.max(F.struct(*PRECEDENCE, *REST)).alias("state")
     )
     surveys = csat.distinct()
     asked = surveys.select("transaction_id", F.col("survey_date").alias("day")).distinct()

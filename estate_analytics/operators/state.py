@@ -33,12 +33,12 @@ DEAL_COLUMNS = (
 # Order in which rows of one transaction are compared; the remaining columns
 # follow in the struct, breaking any tie left and keeping the chosen row whole.
 PRECEDENCE = ("updated_at", "status", "completion_date", "current_stage")
-_REST = tuple(c for c in DEAL_COLUMNS if c not in PRECEDENCE and c != "transaction_id")
+REST = tuple(c for c in DEAL_COLUMNS if c not in PRECEDENCE and c != "transaction_id")
 
 
 def current_state(deals: DataFrame) -> DataFrame:
     """One row per transaction_id: its latest delivered state, columns unchanged."""
-    chosen = F.max(F.struct(*[F.col(c) for c in PRECEDENCE + _REST])).alias("s")
+    chosen = F.max(F.struct(*[F.col(c) for c in PRECEDENCE + REST])).alias("s")
     return deals.groupBy("transaction_id").agg(chosen).select(
         "transaction_id", *[F.col(f"s.{c}").alias(c) for c in DEAL_COLUMNS[1:]]
     )
@@ -51,7 +51,7 @@ def state_history(deals: DataFrame) -> DataFrame:
     :func:`current_state` would choose, map-side, so repeated rows never reach the
     window over a transaction's states. ``valid_to`` is null for the current state.
     """
-    rest = [c for c in PRECEDENCE + _REST if c != "updated_at"]
+    rest = [c for c in PRECEDENCE + REST if c != "updated_at"]
     states = deals.groupBy("transaction_id", "updated_at").agg(F.max(F.struct(*rest)).alias("s"))
     in_time = Window.partitionBy("transaction_id").orderBy("updated_at")
     return states.select(
