@@ -28,7 +28,7 @@ from estate_analytics.llm.shared import map_batches
 MEAN_CHUNK_BITS = 10
 ROLLING_WIDTH = 12
 ROLLING_FACTOR = np.uint32(2654435769)
-WORDS_KEPT = 300_000
+WORD_CHARS_KEPT = 2_000_000
 CHUNK_CHARS_KEPT = 8_000_000
 
 
@@ -83,6 +83,7 @@ class ChunkedEncoder:
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.tokens = np.array([self.tokenizer.id_to_token(i) or "" for i in range(size)], dtype=object)
         self.words: dict[str, bytes] = {}
+        self.word_chars = 0
         self.chunks: dict[str, _Chunk] = {}
         self.chunk_chars = 0
 
@@ -93,11 +94,13 @@ class ChunkedEncoder:
         missing = [w for w in words if w not in self.words]
         for word, ids in zip(missing, self._encode(missing), strict=True):
             self.words[word] = np.array(ids, dtype="<i4").tobytes()
+            self.word_chars += len(word)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The token ids of each text; none for null."""
-        if len(self.words) > WORDS_KEPT:
+        if self.word_chars > WORD_CHARS_KEPT:
             self.words.clear()
+            self.word_chars = 0
         if self.chunk_chars > CHUNK_CHARS_KEPT:
             self.chunks.clear()
             self.chunk_chars = 0

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 WORDS_KEPT = 400_000
+TASK_GROUPS = 64
 
 
 class SuffixAutomaton:
@@ -105,12 +106,15 @@ def language_samples(labelled: DataFrame, rows: int = 200, excerpt: int = 150) -
     ``excerpt`` characters from each, so that every one of them counts. If a language has
     fewer texts, each gives more, up to 2,000 characters. An excerpt starts at a place that
     the text's hash chooses, since many texts can begin alike. Each task forwards at most
-    ``rows`` hashes for each language, so a common language gathers nowhere.
+    ``rows`` hashes for each language to one of :data:`TASK_GROUPS` groups, and each group
+    as many to the last step, so a common language gathers nowhere.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     known = known.select("lang", "text", F.xxhash64("text").alias("hash"))
-    order = Window.partitionBy("lang").orderBy("hash")
-    least = known.select("lang", "hash").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows)
+    least = known.select("lang", "hash").distinct().withColumn("group", F.spark_partition_id() % TASK_GROUPS)
+    for groups in (["lang", "group"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy("hash"))
+        least = least.withColumn("place", place).where(F.col("place") <= rows)
     start = F.pmod(F.xxhash64("hash"), F.greatest(F.length("text") - 1999, F.lit(1))).cast("int")
     chosen = (
         known.join(F.broadcast(least), ["lang", "hash"])

@@ -7,8 +7,10 @@ whose columns are arrays stored byte by byte: first all lowest bytes, then all s
 ones and so on. In a sorted range the high bytes hardly change, and the others use few of
 their bits, so compressing each array before it is sent leaves about a third of it.
 
-Ranges grow in number with ``spark.sql.shuffle.partitions``, so a range stays small
-however large the input is.
+Ranges grow in number with ``spark.sql.shuffle.partitions``. A hash that very many
+documents share would still bring all their entries to one range. So a task first settles
+what it can tell from its own documents: those answers go straight back to the documents,
+and the range sees only the few entries that others need.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,13 +98,34 @@ def unpack(column: pa.ChunkedArray, dtype: str) -> np.ndarray:
     return np.ascontiguousarray(np.concatenate(blocks)).view(dtype).ravel()
 
 
+Columns = dict[str, np.ndarray]
+
+
+def by_key(columns: Columns) -> tuple[Columns, np.ndarray, np.ndarray]:
+    """The entries in the order of ``key``, where each key starts, and how often it occurs."""
+    order = np.argsort(columns["key"], kind="stable")
+    columns = {name: column[order] for name, column in columns.items()}
+    key = columns["key"]
+    starts = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+    return columns, starts, np.diff(np.append(starts, len(key)))
+
+
 def packed(
-    rows: DataFrame, entries: Callable[[dict], dict[str, np.ndarray] | None], names: tuple[str, ...], by: str, parts: int
+    rows: DataFrame,
+    entries: Callable[[dict], Columns | None],
+    names: tuple[str, ...],
+    by: str,
+    parts: int,
+    settle: Callable[[Columns], tuple[Columns, Columns]] | None = None,
 ) -> DataFrame:
     """The arrays that ``entries`` gives for each row, packed by the ranges of column ``by``.
 
     ``by`` names one of ``names``, or ``<name>*`` for the mixed hash of its values.
+    ``settle`` splits the entries of a block into those that must meet others and answers
+    that are certain already. The answers are packed by document, in ranges numbered from
+    ``parts`` on, which :func:`answered` hands on as they are.
     """
+    back = document_ranges(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict[str, np.ndarray]] = []
@@ -113,15 +137,27 @@ def packed(
                     held.append(found)
                     size += len(found[names[0]])
                 if size >= ENTRIES_PER_BLOCK:
-                    yield flush(held)
+                    yield from flush(held)
                     held, size = [], 0
         if held:
-            yield flush(held)
-
-    def flush(held: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
-        columns = {n: np.concatenate([h[n] for h in held]) for n in names}
+            yield from flush(held)
+
+    def flush(held: list[Columns]) -> Iterator[pa.RecordBatch]:
+        columns = {n: np.concatenate([h[n] for h in held]) for n in held[0]}
+        if settle:
+            columns, answers = settle(columns)
+            if len(answers["doc"]):
+                yield complete(pack(answers, mixed(answers["doc"].astype(np.uint64)), back), parts)
         key = columns[by.rstrip("*")].astype(np.uint64, copy=False)
-        return pack(columns, mixed(key) if by.endswith("*") else key, parts)
+        if len(key):
+            yield complete(pack(columns, mixed(key) if by.endswith("*") else key, parts), 0)
+
+    def complete(batch: pa.RecordBatch, first: int) -> pa.RecordBatch:
+        missing = pa.nulls(batch.num_rows, pa.binary())
+        part = pc.add(batch["part"], pa.scalar(first, pa.int32()))
+        return pa.RecordBatch.from_arrays(
+            [part, *(batch[n] if n in batch.schema.names else missing for n in names)], names=["part", *names]
+        )
 
     return rows.mapInArrow(run, packed_schema(names))
 
@@ -136,6 +172,21 @@ def gathered(blocks: DataFrame, apply: Callable[[pa.Table], pa.Table | pa.Record
     return blocks.groupBy("part").applyInArrow(run, schema)
 
 
+def answered(blocks: DataFrame, apply: Callable[[pa.Table], Columns], names: tuple[str, ...], parts: int) -> DataFrame:
+    """The answers for each document, packed by document: those of ``apply`` on the entries
+    of each range, and those that were settled before."""
+    back = document_ranges(blocks.sparkSession)
+
+    def run(table: pa.Table) -> pa.Table | pa.RecordBatch:
+        if table["part"][0].as_py() < parts:
+            found = apply(table)
+            return pack(found, mixed(found["doc"].astype(np.uint64)), back)
+        part = pc.subtract(table["part"], pa.scalar(parts, pa.int32()))
+        return pa.table([part, *(table[n] for n in names)], names=["part", *names])
+
+    return gathered(blocks, run, packed_schema(names))
+
+
 def with_small_side(rows: DataFrame, notes: DataFrame, entries: str, limit: int = 16_000_000) -> DataFrame:
     """``rows`` with the stored ``notes`` on their documents, if any.
 

@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from estate_analytics.llm.postings import (
-    document_ranges,
+    Columns,
+    answered,
+    by_key,
     gathered,
-    mixed,
-    pack,
     packed,
-    packed_schema,
     ranges,
     unpack,
     window_hashes,
@@ -75,10 +74,39 @@ def _entries(doc_id: int, keys: np.ndarray, at: np.ndarray) -> dict[str, np.ndar
     return {"key": keys, "doc": np.full(len(keys), doc_id, dtype="<i8"), "at": at.astype("<u4")}
 
 
+def _unpacked(table: pa.Table) -> Columns:
+    return {n: unpack(table[n], t) for n, t in (("key", "<u8"), ("doc", "<i8"), ("at", "<u4"))}
+
+
+def _places(columns: Columns, chosen: np.ndarray) -> Columns:
+    return {n: columns[n][chosen] for n in ("doc", "at")}
+
+
+def settled_hits(columns: Columns) -> tuple[Columns, Columns]:
+    """Splits the probes of one task. If an indexed block and a window of another document
+    are among them, all windows equal to these are hits; the two speak for them elsewhere."""
+    columns, starts, counts = by_key(columns)
+    doc, size = columns["doc"], len(columns["doc"])
+    block = np.minimum.reduceat(np.where(columns["at"] % BLOCK == 0, np.arange(size), size), starts)
+    indexed = block < size
+    block = np.where(indexed, block, starts)
+    other = np.where(doc[starts] != doc[block], starts, starts + counts - 1)
+    known = indexed & (doc[other] != doc[block])
+    settled = np.repeat(known, counts)
+    settled[block[known]] = settled[other[known]] = False
+    return {n: c[~settled] for n, c in columns.items()}, _places(columns, settled)
+
+
+def later_windows(columns: Columns) -> tuple[Columns, Columns]:
+    """Splits windows into those of the first document that has them and all others."""
+    columns, starts, counts = by_key(columns)
+    later = columns["doc"] > np.repeat(np.minimum.reduceat(columns["doc"], starts), counts)
+    return {n: c[~later] for n, c in columns.items()}, _places(columns, later)
+
+
 def anchor_hits(documents: DataFrame) -> DataFrame:
     """Stretches of each document whose windows of seven words meet an indexed block elsewhere."""
     parts = ranges(documents.sparkSession)
-    back = document_ranges(documents.sparkSession)
 
     def probes(row: dict) -> dict | None:
         words = word_hashes((row["text"] or "").encode("utf-8", "surrogatepass"))
@@ -88,34 +116,24 @@ def anchor_hits(documents: DataFrame) -> DataFrame:
         keys = window_hashes(words, BLOCK) & np.uint64(0xFFFFFFFFFF000000)
         return _entries(row["doc_id"], keys, np.arange(len(keys)))
 
-    def meet(table: pa.Table) -> pa.RecordBatch:
-        key, doc, at = unpack(table["key"], "<u8"), unpack(table["doc"], "<i8"), unpack(table["at"], "<u4")
-        order = np.argsort(key, kind="stable")
-        key, doc, at = key[order], doc[order], at[order]
-        starts = np.flatnonzero(np.diff(key, prepend=~key[:1]))
-        counts = np.diff(np.append(starts, len(key)))
-        indexed = np.logical_or.reduceat(at % BLOCK == 0, starts)
-        elsewhere = np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts)
-        hit = np.repeat(indexed & elsewhere, counts)
-        return _packed_by_document(doc[hit], at[hit], back)
-
-    blocks = packed(documents.select("doc_id", "text"), probes, ("key", "doc", "at"), "key", parts)
-    hits = gathered(blocks, meet, packed_schema(("doc", "at")))
+    def meet(table: pa.Table) -> Columns:
+        columns, starts, counts = by_key(_unpacked(table))
+        indexed = np.logical_or.reduceat(columns["at"] % BLOCK == 0, starts)
+        elsewhere = np.minimum.reduceat(columns["doc"], starts) != np.maximum.reduceat(columns["doc"], starts)
+        return _places(columns, np.repeat(indexed & elsewhere, counts))
+
+    blocks = packed(documents.select("doc_id", "text"), probes, ("key", "doc", "at"), "key", parts, settled_hits)
+    hits = answered(blocks, meet, ("doc", "at"), parts)
     # A window of thirteen words that holds the hit starts up to six words ahead of it.
     return stored(_by_document(hits, WINDOW - BLOCK, 0), "repeats")
 
 
-def _packed_by_document(doc: np.ndarray, at: np.ndarray, parts: int) -> pa.RecordBatch:
-    return pack({"doc": doc, "at": at}, mixed(doc.astype(np.uint64)), parts)
-
-
 def repeated_runs(documents: DataFrame) -> DataFrame:
     """``doc_id, starts, ends``: maximal runs of words that an earlier document holds too.
 
     Word positions, ends exclusive. Only documents with such runs are listed.
     """
     parts = ranges(documents.sparkSession)
-    back = document_ranges(documents.sparkSession)
 
     def windows(row: dict) -> dict | None:
         if not row["starts"]:
@@ -125,16 +143,12 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
         at = at[at < len(keys)]
         return _entries(row["doc_id"], keys[at], at)
 
-    def meet(table: pa.Table) -> pa.RecordBatch:
-        key, doc, at = unpack(table["key"], "<u8"), unpack(table["doc"], "<i8"), unpack(table["at"], "<u4")
-        order = np.argsort(key, kind="stable")
-        key, doc, at = key[order], doc[order], at[order]
-        starts = np.flatnonzero(np.diff(key, prepend=~key[:1]))
-        first = np.repeat(np.minimum.reduceat(doc, starts), np.diff(np.append(starts, len(key))))
-        return _packed_by_document(doc[doc > first], at[doc > first], back)
+    def meet(table: pa.Table) -> Columns:
+        return later_windows(_unpacked(table))[1]
 
-    blocks = packed(_with_runs(documents, anchor_hits(documents)), windows, ("key", "doc", "at"), "key", parts)
-    return _by_document(gathered(blocks, meet, packed_schema(("doc", "at"))), 0, WINDOW)
+    found = _with_runs(documents, anchor_hits(documents))
+    blocks = packed(found, windows, ("key", "doc", "at"), "key", parts, later_windows)
+    return _by_document(answered(blocks, meet, ("doc", "at"), parts), 0, WINDOW)
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:

@@ -178,9 +178,10 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int =
     return beta
 
 
-def training_sample(documents: DataFrame, labels: DataFrame, learn_from: Column, rows: int) -> list:
+def training_sample(documents: DataFrame, labels: DataFrame, learn_from: Column, rows: int, chars: int) -> list:
     """``text, toxic`` of at most ``rows`` labelled documents, those with the least hash of
-    ``doc_id``. A document labelled more than once is toxic if any label says so."""
+    ``doc_id``, and at most ``chars`` characters of each. A document labelled more than once
+    is toxic if any label says so."""
     chosen = (
         labels.where(learn_from & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("doc_id")
@@ -188,23 +189,23 @@ def training_sample(documents: DataFrame, labels: DataFrame, learn_from: Column,
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(rows)
     )
-    texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
+    texts = documents.select("doc_id", F.substring("text", 1, chars).alias("text")).where(F.col("text").isNotNull())
     found = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
     return found.orderBy("doc_id").select("text", "toxic").collect()
 
 
 def score_toxicity(
-    documents: DataFrame, labels: DataFrame, learn_from: Column, training_rows: int = 8_000
+    documents: DataFrame, labels: DataFrame, learn_from: Column, training_rows: int = 8_000, training_chars: int = 50_000
 ) -> DataFrame:
     """``doc_id, score`` for every row of ``documents``; higher means likelier toxic.
 
     The lexicon and the model are learned from at most ``training_rows`` labelled documents
-    for which ``learn_from``, a condition on ``doc_id``, holds. That sample is all that ever
-    reaches the driver. Scores read the whole text and nothing else. Null and empty texts
+    for which ``learn_from``, a condition on ``doc_id``, holds, reading up to
+    ``training_chars`` characters of each. That sample is all that ever reaches the driver. Scores read the whole text and nothing else. Null and empty texts
     get the score of a text without hits; without labelled rows every score is 0. Repeated
     rows stay repeated; other columns are ignored.
     """
-    sample = training_sample(documents, labels, learn_from, training_rows)
+    sample = training_sample(documents, labels, learn_from, training_rows, training_chars)
     toxic = [int(row["toxic"] > 0) for row in sample]
     if sum(toxic):
         # One half names the terms, the other weighs them, so chance terms earn no trust.

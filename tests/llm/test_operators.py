@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -255,3 +256,45 @@ def test_empty_tables(spark, docs):
         contamination.find_contamination(none, items),
     ):
         assert found.count() == 0
+
+
+@pytest.fixture(scope="module")
+def near_copies(spark):
+    """A passage that every document has, and groups of texts that differ in a few words."""
+    rng, passage, rows = random.Random(5), _words(70, 30), []
+    for group in range(12):
+        base = _words(300 + group, 90)
+        for _ in range(12):
+            text = list(base)
+            for _ in range(rng.randint(0, 4)):
+                text[rng.randrange(90)] = f"x{rng.randrange(6)}"
+            rows.append((len(rows), " ".join(passage + text)))
+    return spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4), rows
+
+
+def test_common_shingles_change_no_group(near_copies, monkeypatch):
+    docs, rows = near_copies
+    monkeypatch.setattr(near_duplicates, "COUNTED", 1)
+    monkeypatch.setattr(near_duplicates, "COMMON_LEAST", 100)
+    assert len(near_duplicates.common_shingles(docs)[0]) == 26
+    sets = {k: set(near_duplicates.shingles(text).tolist()) for k, text in rows}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    group = {k: k for k in sets}
+    while any(group[a] != group[b] for a, b in links):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    assert len(set(group.values())) > 12
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()} == group
+
+
+def test_no_range_holds_every_entry_of_a_shared_passage():
+    def entries(key: list[int], doc: list[int], at: list[int]) -> dict:
+        return {"key": np.array(key, dtype="<u8"), "doc": np.array(doc), "at": np.array(at, dtype="<u4")}
+
+    # Window 5 stands in 1,000 documents, in one of them as an indexed block; window 6 in one.
+    found = entries([5] * 1000 + [6], [*range(1000), 3], [1] * 500 + [7] + [1] * 499 + [2])
+    sent, known = repeats.settled_hits(found)
+    assert sent["key"].tolist() == [5, 5, 6] and len(set(sent["doc"].tolist()[:2])) == 2 and 7 in sent["at"]
+    assert sorted([*sent["doc"][:2], *known["doc"]]) == list(range(1000))
+    sent, known = repeats.later_windows(found)
+    assert sent["doc"].tolist() == [0, 3] and sorted(known["doc"].tolist()) == list(range(1, 1000))
