@@ -10,12 +10,15 @@ call the operator with it directly.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.operators import (
     asof,
     comments,
+    dependencies,
     distribution,
     gold,
     graph,
@@ -403,3 +406,10 @@ def comment_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
 def deal_state_at_survey(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return asof.deal_state_at_survey(t.csat, t.deals)
+
+
+def column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """The dependencies of every delivered table, under its name."""
+    t = load_tables(spark, root)
+    parts = [dependencies.column_dependencies(t[name]).select(F.lit(name).alias("table_name"), "*") for name in ALL_TABLES]
+    return functools.reduce(DataFrame.unionByName, parts)

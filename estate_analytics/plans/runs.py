@@ -14,7 +14,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.operators import buyers, chains, forecast, graph, league, mart, quality, shifts
+from estate_analytics.operators import buyers, chains, forecast, graph, league, mart, quality, release, shifts
 from estate_analytics.plans import deal_state, jobs, pseudonyms, refresh
 from estate_analytics.schemas import ALL_TABLES, DEFAULT_AS_OF
 from estate_analytics.session import new_run_dir
@@ -215,3 +215,8 @@ def distinct_buyers_any_period(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_change_points(spark: SparkSession, root: str) -> DataFrame:
     return shifts.completion_shifts(deal_mart(spark, root))
+
+
+def kpi_release_safe(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the release table: once given out, its numbers must not change with a later run."""
+    return _publish(spark, "reports", "kpi_release_safe", release.safe_release(deal_mart(spark, root)))
