@@ -13,9 +13,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import FeatureHasher, HashingTF, IDF, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -25,9 +25,12 @@ from estate_analytics.functions.dates import days_between, parse_iso_date
 from estate_analytics.functions.keys import fresh_key
 from estate_analytics.functions.text import words
 from estate_analytics.schemas import ABANDONED, COMPLETED, OPEN_STATUSES
+from estate_analytics.sources.layers import stored
 
 HOLDOUT_DIGITS = ("0", "1", "2")
-CATEGORY_COLUMNS = 1024
+CATEGORY_BUCKETS = 1 << 16
+FOLDS = 5
+PRIOR_ROWS = 20.0
 
 
 def is_holdout(id_col: str) -> Column:
@@ -74,23 +77,61 @@ def _deal_features(current: DataFrame, homes: DataFrame, customers: DataFrame |
     )
 
 
-def _encoder(categorical: list[str], numeric: list[str]) -> list:
-    """Categories hashed into a fixed number of columns, beside the numbers.
+def _with_category_means(rows: DataFrame, categories: list[str]) -> DataFrame:
+    """``rows`` with ``<category>_mean``: the mean label of training rows of that category.
 
-    Solicitors grow in number with the deals; hashing needs no list of their names and
-    no pass over the rows to gather one.
+    Trees keep every column of every row in memory, so a category takes one column, however
+    many values it has. A training row gets the mean of the other folds, never its own label;
+    any other row gets that of all. Means of few rows are drawn towards the overall mean.
+    Categories are told apart by hash in :data:`CATEGORY_BUCKETS`, which bounds the tables
+    joined here. ``rows`` has ``trains`` and, on training rows, ``label``.
     """
-    hashed = FeatureHasher(inputCols=categorical, outputCol="categories", numFeatures=CATEGORY_COLUMNS)
-    return [hashed, VectorAssembler(inputCols=["categories", *numeric], outputCol="features")]
+    fold = F.when(F.col("trains"), F.pmod(F.xxhash64("transaction_id"), F.lit(FOLDS))).otherwise(FOLDS)
+    rows = rows.withColumn("_fold", fold.cast("int"))
+    overall = rows.where("trains").agg(F.avg("label").alias("_overall"))
+    rows = rows.crossJoin(F.broadcast(overall))
+    for c in categories:
+        bucket = F.pmod(F.xxhash64(c), F.lit(CATEGORY_BUCKETS))
+        sums = rows.where("trains").groupBy(bucket.alias("_bucket"), "_fold").agg(F.sum("label").alias("total"), F.count("label").alias("n"))
+        folds = F.explode(F.sequence(F.lit(0), F.lit(FOLDS))).alias("_for")
+        others = sums.select("*", folds).where("_fold != _for").groupBy("_bucket", F.col("_for").alias("_fold")).agg(
+            F.sum("total").alias("_total"), F.sum("n").alias("_n")
+        )
+        mean = (F.coalesce("_total", F.lit(0.0)) + PRIOR_ROWS * F.col("_overall")) / (F.coalesce("_n", F.lit(0)) + PRIOR_ROWS)
+        rows = (
+            rows.withColumn("_bucket", bucket)
+            .join(F.broadcast(others), ["_bucket", "_fold"], "left")
+            .withColumn(f"{c}_mean", mean)
+            .drop("_bucket", "_total", "_n")
+        )
+    return rows.drop("_fold", "_overall")
 
 
 @dataclass
 class Fitted:
-    """A fitted pipeline with its training and held-out rows."""
+    """A fitted pipeline with its training and held-out rows, and the open deals to score."""
 
     model: PipelineModel
     train: DataFrame
     holdout: DataFrame
+    open_deals: DataFrame | None = None
+
+
+def _fit_trees(deals: DataFrame, categories: list[str], numeric: list[str], trees: Estimator) -> Fitted:
+    """Fit ``trees`` on ``deals``, feature rows that have a ``label`` where the outcome is known.
+
+    Boosting passes over its rows many times, so they are stored first.
+    """
+    known = F.col("label").isNotNull()
+    held = is_holdout("transaction_id")
+    used = deals.where(known | F.col("status").isin(*OPEN_STATUSES)).select(
+        "transaction_id", "status", "label", *categories, *numeric, F.coalesce(known & ~held, F.lit(False)).alias("trains")
+    )
+    rows = stored(_with_category_means(stored(used, "deal-features"), categories), "deal-features")
+    assembler = VectorAssembler(inputCols=[*(f"{c}_mean" for c in categories), *numeric], outputCol="features")
+    train = rows.where("trains")
+    model = Pipeline(stages=[assembler, trees]).fit(train)
+    return Fitted(model, train, rows.where(known & held), rows.where(F.col("status").isin(*OPEN_STATUSES)).drop("label"))
 
 
 # ---------------------------------------------------------------- abandonment
@@ -106,14 +147,9 @@ def fit_abandonment_model(
     deals. Dear homes, flats and some solicitors lose more deals, and among
     closed deals the recently started ones are more often abandoned (a
     completion takes longer than a withdrawal), so the start date is a feature."""
-    features = _deal_features(current, homes, None)
-    closed = features.where(F.col("status").isin(ABANDONED, COMPLETED)).withColumn(
-        "label", (F.col("status") == ABANDONED).cast("double")
-    )
-    train, holdout = closed.where(~is_holdout("transaction_id")), closed.where(is_holdout("transaction_id"))
-    gbt = GBTClassifier(maxIter=40, maxDepth=3, seed=3)
-    model = Pipeline(stages=_encoder(ABANDON_CATEGORIES, ABANDON_NUMERIC) + [gbt]).fit(train)
-    return Fitted(model, train, holdout)
+    closed = F.col("status").isin(ABANDONED, COMPLETED)
+    deals = _deal_features(current, homes, None).withColumn("label", F.when(closed, (F.col("status") == ABANDONED).cast("double")))
+    return _fit_trees(deals, ABANDON_CATEGORIES, ABANDON_NUMERIC, GBTClassifier(maxIter=40, maxDepth=3, seed=3))
 
 
 def abandonment_probability(fitted: Fitted, rows: DataFrame) -> DataFrame:
@@ -131,8 +167,7 @@ def abandonment_risk(
     The model uses the deal and its home only; ``customers`` is accepted so
     callers can pass the buyer table, but it is not joined."""
     fitted = fit_abandonment_model(current, homes, customers)
-    open_deals = _deal_features(current.where(F.col("status").isin(*OPEN_STATUSES)), homes, None)
-    return abandonment_probability(fitted, open_deals)
+    return abandonment_probability(fitted, fitted.open_deals)
 
 
 # ---------------------------------------------------------------- completion time
@@ -144,17 +179,11 @@ DAYS_NUMERIC = ["log_valuation", "has_valuation", "start_day"]
 def fit_completion_days_model(current: DataFrame, homes: DataFrame) -> Fitted:
     """Gradient-boosted trees with absolute loss (a conditional median) of the
     days from start to completion of completed deals."""
-    features = _deal_features(current, homes, None)
-    done = (
-        features.where(F.col("status") == COMPLETED)
-        .withColumn("_done_on", parse_iso_date("completion_date"))
-        .where(F.col("_done_on").isNotNull() & (F.col("_done_on") >= F.col("start_date")))
-        .withColumn("label", days_between("_done_on", "start_date").cast("double"))
-    )
-    train, holdout = done.where(~is_holdout("transaction_id")), done.where(is_holdout("transaction_id"))
-    gbt = GBTRegressor(lossType="absolute", maxIter=40, maxDepth=4, stepSize=0.2, seed=11)
-    model = Pipeline(stages=_encoder(DAYS_CATEGORIES, DAYS_NUMERIC) + [gbt]).fit(train)
-    return Fitted(model, train, holdout)
+    done_on = parse_iso_date("completion_date")
+    done = (F.col("status") == COMPLETED) & (done_on >= F.col("start_date"))
+    deals = _deal_features(current, homes, None).withColumn("label", F.when(done, days_between(done_on, "start_date").cast("double")))
+    trees = GBTRegressor(lossType="absolute", maxIter=40, maxDepth=4, stepSize=0.2, seed=11)
+    return _fit_trees(deals, DAYS_CATEGORIES, DAYS_NUMERIC, trees)
 
 
 def predicted_days(fitted: Fitted, rows: DataFrame) -> DataFrame:
@@ -167,8 +196,7 @@ def predicted_days(fitted: Fitted, rows: DataFrame) -> DataFrame:
 def completion_days(current: DataFrame, homes: DataFrame) -> DataFrame:
     """Every open deal with its predicted days from start to completion."""
     fitted = fit_completion_days_model(current, homes)
-    open_deals = _deal_features(current.where(F.col("status").isin(*OPEN_STATUSES)), homes, None)
-    return predicted_days(fitted, open_deals)
+    return predicted_days(fitted, fitted.open_deals)
 
 
 # ---------------------------------------------------------------- comment sentiment

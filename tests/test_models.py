@@ -18,6 +18,7 @@ def test_abandonment_model_ranks_holdout(spark, sf01):
     scored = fitted.model.transform(fitted.holdout)
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
     assert auc >= 0.58, auc
+    assert scored.first()["features"].size == len(models.ABANDON_CATEGORIES + models.ABANDON_NUMERIC)
     out = jobs.abandonment_risk_model(spark, sf01)
     assert out.columns == ["transaction_id", "abandon_probability"]
     n_open = current.where(F.col("status").isin("Started", "Under Offer")).count()
@@ -26,6 +27,14 @@ def test_abandonment_model_ranks_holdout(spark, sf01):
     assert all(0.0 <= r[1] <= 1.0 for r in rows)
 
 
+def test_category_means_never_hold_a_rows_own_label(spark):
+    made_up = [("a", "once", 1.0, True), ("b", "other", 0.0, True), ("c", "once", None, False), ("d", "unseen", None, False)]
+    rows = spark.createDataFrame(made_up, "transaction_id string, solicitor string, label double, trains boolean")
+    found = {r["transaction_id"]: r["solicitor_mean"] for r in models._with_category_means(rows, ["solicitor"]).collect()}
+    assert found["a"] == found["b"] == found["d"] == 0.5
+    assert found["c"] == (1 + models.PRIOR_ROWS * 0.5) / (1 + models.PRIOR_ROWS)
+
+
 def test_completion_days_model_beats_median(spark, sf01):
     current = current_state(read_table(spark, sf01, "deals"))
     fitted = models.fit_completion_days_model(current, read_table(spark, sf01, "homes"))
