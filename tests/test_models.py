@@ -45,6 +45,8 @@ def test_completion_days_model_beats_median(spark, sf01):
         F.avg(F.abs(F.lit(median) - F.col("label"))),
     ).first()
     assert mae < base, (mae, base)
+    features = fitted.model.transform(fitted.holdout).first()["features"]
+    assert features.size == len(models.DAYS_CATEGORIES + models.DAYS_NUMERIC)
     out = jobs.completion_days_model(spark, sf01)
     assert out.columns == ["transaction_id", "predicted_days"]
     assert out.where(F.col("predicted_days") < 0).count() == 0
