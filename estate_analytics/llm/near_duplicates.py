@@ -56,10 +56,11 @@ ORDERS = ("first_order", "second_order")
 #: Classes round one leader up to which the leader is their centre; above it, so many vote.
 SMALL_GATHERING = 4
 VOTERS = 25
-#: A shingle is common if at least one in so many documents has it, judged by every 16th.
+#: A shingle is common if at least one in so many documents has it, and no fewer than the least.
 COMMON_SHARE = 1000
-COMMON_LEAST = 50
-COUNTED = 16
+COMMON_LEAST = 800
+#: Documents whose shingles are counted in one block.
+COUNTED_TOGETHER = 10_000
 #: Shingles are told apart by their upper 48 bits where documents meet.
 _KEY_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 #: Marks the entry that carries a document's number of shingles.
@@ -93,24 +94,45 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
 
 
 def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of shingles that very many documents have, in order, and about how many.
+    """The keys of shingles that very many documents have, in order, and how many have each.
 
-    Only the way of their entries and the order of shingles depend on this, no result. There
-    are at most :data:`COMMON_SHARE` times as many as a document has shingles on average.
+    Two passes over all documents. The first leaves out what is rare in its own block. That
+    takes less than half of ``least`` from any count, so every common shingle keeps half of it
+    or more. The second pass counts those that did. There are at most :data:`COMMON_SHARE`
+    times as many common shingles as a document has on average.
     """
-    counted = documents.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(COUNTED)) == 0)
+    texts = documents.select("text")
+    total = texts.count()
+    least = max(COMMON_LEAST, total // COMMON_SHARE)
+    schema = "key bigint, seen bigint"
+
+    def keys_of(rows: dict) -> np.ndarray:
+        return np.concatenate([np.unique(shingles(text) & _KEY_BITS) for text in rows["text"]])
+
+    def often_here(rows: dict) -> dict:
+        keys, seen = np.unique(keys_of(rows), return_counts=True)
+        often = 2 * total * seen >= least * len(rows["text"])
+        return {"key": keys[often].view(np.int64), "seen": seen[often]}
+
+    def summed(parts: DataFrame, at_least: float) -> tuple[np.ndarray, np.ndarray]:
+        found = parts.groupBy("key").agg(F.sum("seen").alias("seen")).where(F.col("seen") >= at_least).toPandas()
+        keys = found["key"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        return keys[order], found["seen"].to_numpy(np.int64)[order]
+
+    likely, _ = summed(map_batches(texts, often_here, schema, rows=COUNTED_TOGETHER), least / 2)
+    if not len(likely):
+        return likely, np.zeros(0, dtype="<u4")
+    wanted = documents.sparkSession.sparkContext.broadcast(likely)
 
     def count(rows: dict) -> dict:
-        sets = {set_name(s): s for s in map(shingles, rows["text"])}
-        keys, seen = np.unique(np.concatenate(list(sets.values())) & _KEY_BITS, return_counts=True)
-        return {"key": keys[seen > 1].view(np.int64), "seen": seen[seen > 1]}
-
-    least = max(COMMON_LEAST, counted.select("doc_id").count() // COMMON_SHARE)
-    seen = map_batches(counted, count, "key bigint, seen bigint", rows=5000).groupBy("key").agg(F.sum("seen").alias("seen"))
-    found = seen.where(F.col("seen") >= least).toPandas()
-    keys = found["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], np.minimum(found["seen"].to_numpy(np.int64)[order] * COUNTED, 2**32 - 1).astype("<u4")
+        keys = keys_of(rows)
+        place = np.minimum(np.searchsorted(wanted.value, keys), len(wanted.value) - 1)
+        keys, seen = np.unique(keys[wanted.value[place] == keys], return_counts=True)
+        return {"key": keys.view(np.int64), "seen": seen}
+
+    keys, seen = summed(map_batches(texts, count, schema, rows=COUNTED_TOGETHER), least)
+    return keys, np.minimum(seen, 2**32 - 1).astype("<u4")
 
 
 def shared_shingles(documents: DataFrame, sets: DataFrame, min_pct: int) -> DataFrame:

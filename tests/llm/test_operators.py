@@ -274,9 +274,10 @@ def near_copies(spark):
 
 def test_common_shingles_change_no_group(near_copies, monkeypatch):
     docs, rows = near_copies
-    monkeypatch.setattr(near_duplicates, "COUNTED", 1)
+    monkeypatch.setattr(near_duplicates, "COUNTED_TOGETHER", 10)
     monkeypatch.setattr(near_duplicates, "COMMON_LEAST", 100)
     assert len(near_duplicates.common_shingles(docs)[0]) == 26
+    assert set(near_duplicates.common_shingles(docs)[1].tolist()) == {len(rows)}
     sets = {k: set(near_duplicates.shingles(text).tolist()) for k, text in rows}
     links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     group = {k: k for k in sets}
