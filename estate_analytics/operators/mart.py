@@ -82,6 +82,15 @@ def deal_mart(
             F.col("status") == ABANDONED, F.col("_updated_on")
         ),
     )
+    scores = (
+        csat.where(F.col("score").between(MIN_SCORE, MAX_SCORE))
+        .withColumn("comment", F.unhex(F.md5("comment")))  # tells repeats apart at a fraction of the size
+        .distinct()
+        .groupBy("transaction_id")
+        .agg(F.count(F.lit(1)).alias("num_surveys"), F.avg("score").alias("avg_score"))
+    )
+    # The current state lies by transaction already, so this join comes before those that move it.
+    deals = deals.join(scores, "transaction_id", "left")
     deals = _looked_up(deals, customers, "customer_id", buyer_region=standard_spelling("region", REGIONS))
     deals = _looked_up(
         deals,
@@ -92,13 +101,7 @@ def deal_mart(
         valuation=F.col("valuation"),
     )
     deals = _looked_up(deals, solicitor_teams, "solicitor_name", team=F.col("team"))
-    scores = (
-        csat.where(F.col("score").between(MIN_SCORE, MAX_SCORE))
-        .distinct()
-        .groupBy("transaction_id")
-        .agg(F.count(F.lit(1)).alias("num_surveys"), F.avg("score").alias("avg_score"))
-    )
-    return deals.join(scores, "transaction_id", "left").select(
+    return deals.select(
         "transaction_id",
         "customer_id",
         "property_id",

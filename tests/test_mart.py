@@ -6,6 +6,7 @@ import datetime as dt
 
 from compare import assert_same_rows, spark_rows
 from estate_analytics.operators import mart, state
+from estate_analytics.plans import jobs
 from estate_analytics.schemas import TABLE_DDL
 
 UTC = dt.timezone.utc
@@ -118,3 +119,13 @@ def test_history_spans_meet_and_repeats_count_once(spark):
     )
     got = state.state_history(deals).selectExpr("version", "status", "hour(valid_from) AS f", "hour(valid_to) AS t")
     assert_same_rows(spark_rows(got), [(1, "Started", 8, 9), (2, "Completed", 9, None)])
+
+
+def test_scores_meet_the_deals_where_the_current_state_left_them(spark, sf001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.deal_mart(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning(transaction_id#") == 2  # the deals once, the scores once
