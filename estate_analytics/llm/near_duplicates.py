@@ -28,9 +28,11 @@ seldom the same, so few pairs do, even in a large group of near copies.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,6 +95,26 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
     return map_batches(documents.select("doc_id", "text"), apply, "doc_id bigint, n_shingles bigint, set_id bigint")
 
 
+def often_in(texts: pa.Array, least: int, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of shingles that at least ``least`` of ``texts`` have, in order, and how many
+    have each; only those of ``among``, if given.
+
+    Texts are read one by one and the keys sorted in place, so little but the keys is in memory.
+    """
+    found = []
+    for text in texts:
+        keys = np.unique(shingles(text.as_py()) & _KEY_BITS)
+        if among is not None:
+            keys = keys[among[np.minimum(np.searchsorted(among, keys), len(among) - 1)] == keys]
+        found.append(keys)
+    keys = np.concatenate(found)
+    del found
+    keys.sort()
+    ahead = keys[least - 1 :]
+    often = np.unique(keys[: len(ahead)][keys[: len(ahead)] == ahead])
+    return often, np.searchsorted(keys, often, "right") - np.searchsorted(keys, often)
+
+
 def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The keys of shingles that very many documents have, in order, and how many have each.
 
@@ -106,13 +128,15 @@ def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     least = max(COMMON_LEAST, total // COMMON_SHARE)
     schema = "key bigint, seen bigint"
 
-    def keys_of(rows: dict) -> np.ndarray:
-        return np.concatenate([np.unique(shingles(text) & _KEY_BITS) for text in rows["text"]])
+    def counted(likely: Broadcast | None) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, COUNTED_TOGETHER):
+                    block = batch.slice(start, COUNTED_TOGETHER)["text"]
+                    keys, seen = often_in(block, 1 if likely else -(-least * len(block) // (2 * total)), likely and likely.value)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(seen, pa.int64())], ["key", "seen"])
 
-    def often_here(rows: dict) -> dict:
-        keys, seen = np.unique(keys_of(rows), return_counts=True)
-        often = 2 * total * seen >= least * len(rows["text"])
-        return {"key": keys[often].view(np.int64), "seen": seen[often]}
+        return texts.mapInArrow(run, schema)
 
     def summed(parts: DataFrame, at_least: float) -> tuple[np.ndarray, np.ndarray]:
         found = parts.groupBy("key").agg(F.sum("seen").alias("seen")).where(F.col("seen") >= at_least).toPandas()
@@ -120,18 +144,10 @@ def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(keys)
         return keys[order], found["seen"].to_numpy(np.int64)[order]
 
-    likely, _ = summed(map_batches(texts, often_here, schema, rows=COUNTED_TOGETHER), least / 2)
+    likely, _ = summed(counted(None), least / 2)
     if not len(likely):
         return likely, np.zeros(0, dtype="<u4")
-    wanted = documents.sparkSession.sparkContext.broadcast(likely)
-
-    def count(rows: dict) -> dict:
-        keys = keys_of(rows)
-        place = np.minimum(np.searchsorted(wanted.value, keys), len(wanted.value) - 1)
-        keys, seen = np.unique(keys[wanted.value[place] == keys], return_counts=True)
-        return {"key": keys.view(np.int64), "seen": seen}
-
-    keys, seen = summed(map_batches(texts, count, schema, rows=COUNTED_TOGETHER), least)
+    keys, seen = summed(counted(documents.sparkSession.sparkContext.broadcast(likely)), least)
     return keys, np.minimum(seen, 2**32 - 1).astype("<u4")
 
 

@@ -7,8 +7,11 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -288,6 +291,20 @@ def test_common_shingles_change_no_group(near_copies, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()} == group
 
 
+def test_counting_shingles_keeps_little_but_their_keys_in_memory():
+    # Made-up texts for the test.
+    texts = pa.array([" ".join(str((k * i) % 9_973) for i in range(300)) for k in range(1, 1_001)] + ["a b c d e", None])
+    keys, seen = near_duplicates.often_in(texts, 1)
+    found = Counter(k for text in texts for k in set((near_duplicates.shingles(text.as_py()) & near_duplicates._KEY_BITS).tolist()))
+    assert dict(zip(keys.tolist(), seen.tolist(), strict=True)) == found
+    tracemalloc.start()
+    twice, _ = near_duplicates.often_in(texts, 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * 8 * seen.sum()
+    assert set(twice.tolist()) == {k for k, n in found.items() if n > 1}
+
+
 def test_no_range_holds_every_entry_of_a_shared_passage():
     def entries(key: list[int], doc: list[int], at: list[int]) -> dict:
         return {"key": np.array(key, dtype="<u8"), "doc": np.array(doc), "at": np.array(at, dtype="<u4")}
