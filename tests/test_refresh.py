@@ -180,3 +180,9 @@ def test_files_too_large_for_one_task_are_named(spark, sf001):
     _stage_raw(spark, sf001, raw)
     sizes = {r["length"] for r in large_files(spark, f"{raw}/deals", max_bytes=0).collect()}
     assert sizes and large_files(spark, f"{raw}/deals", max_bytes=max(sizes)).count() == 0
+
+
+def test_random_ids_are_stored_at_half_their_length(spark):
+    path = f"{_fresh()}/ids"
+    write_parquet(spark.range(0, 50_000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("id")), path)
+    assert sum(os.path.getsize(f"{path}/{f}") for f in os.listdir(path)) < 50_000 * 32 * 0.7
