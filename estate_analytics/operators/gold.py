@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.functions.dates import month_label
 from estate_analytics.functions.metrics import exact_mean, exact_total, percentage
-from estate_analytics.operators.silver import customer_multiplicity
+from estate_analytics.operators.silver import customer_multiplicity, feedback_totals
 from estate_analytics.schemas import ABANDONED, COMPLETED
 
 
@@ -150,6 +150,23 @@ def csat_prop_kpi(
         F.sum(_c("p0.n") * pt_w).alias("n_deal_rows")
     )
 
+    return _by_property_type(fb_stats, pt_counts)
+
+
+def csat_prop_kpi_from(customer_feedback: DataFrame, facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """:func:`csat_prop_kpi` by customer from stored tables: the surveys of ``customer_feedback``
+    have met their deals, and the deals of ``facts`` their homes, so neither join runs again."""
+    surveys = feedback_totals(customer_feedback).withColumnRenamed("customer_id", "k")
+    n = facts.groupBy("customer_id", "property_type").agg(F.count(F.lit(1)).alias("n"))
+    deal_rows = n.join(customer_multiplicity(customers), "customer_id").select(
+        F.col("customer_id").alias("k"), "property_type", (F.col("n") * F.col("n_customer_rows")).alias("n_deal_rows")
+    )
+    return _by_property_type(surveys, deal_rows)
+
+
+def _by_property_type(fb_stats: DataFrame, pt_counts: DataFrame) -> DataFrame:
+    """Satisfaction from survey totals per key ``k``, weighted by ``n_deal_rows`` of each
+    (``k``, ``property_type``)."""
     joined = fb_stats.alias("f").join(pt_counts.alias("p"), _c("f.k") == _c("p.k"), "left")
     weighted = joined.select(
         _c("p.property_type").alias("property_type"),

@@ -203,10 +203,25 @@ def _feedback_by_customer(csat: DataFrame, deals: DataFrame, customers: DataFram
     )
 
 
+def feedback_totals(customer_feedback: DataFrame) -> DataFrame:
+    """Survey rows of a stored :func:`customer_feedback` per customer (null one group):
+    count, score sum, non-null score count, fives. Its surveys have met their deals and
+    customers already, so nothing is joined again."""
+    return customer_feedback.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(F.col("score").cast("bigint")).alias("score_sum"),
+        F.count("score").alias("score_count"),
+        F.count(F.when(F.col("score") == 5, 1)).alias("n_perfect"),
+    )
+
+
 def customer_feedback_stats(csat: DataFrame, deals: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customers.customer_id (unmatched rows one null group): survey rows
     reaching the customer through their deals, and the mean non-null score."""
-    stats = _feedback_by_customer(csat, deals, customers)
+    return _mean_scores(_feedback_by_customer(csat, deals, customers))
+
+
+def _mean_scores(stats: DataFrame) -> DataFrame:
     return stats.select(
         "customer_id",
         F.col("n_rows").cast("bigint").alias("num_feedbacks"),
@@ -220,9 +235,18 @@ def customer_summary(
     customers: DataFrame, csat: DataFrame, deals: DataFrame, homes: DataFrame
 ) -> DataFrame:
     """Every customers row with survey and spend metrics; missing metrics are 0."""
-    c = customers.alias("c")
-    fs = customer_feedback_stats(csat, deals, customers).alias("fs")
-    sp = customer_spend(deals, homes).alias("sp")
+    return _summary(customers, customer_feedback_stats(csat, deals, customers), customer_spend(deals, homes))
+
+
+def customer_summary_from(
+    customers: DataFrame, customer_feedback: DataFrame, deals: DataFrame, homes: DataFrame
+) -> DataFrame:
+    """:func:`customer_summary` with the surveys of a stored :func:`customer_feedback`."""
+    return _summary(customers, _mean_scores(feedback_totals(customer_feedback)), customer_spend(deals, homes))
+
+
+def _summary(customers: DataFrame, feedback: DataFrame, spend: DataFrame) -> DataFrame:
+    c, fs, sp = customers.alias("c"), feedback.alias("fs"), spend.alias("sp")
     return (
         c.join(fs, _c("c.customer_id") == _c("fs.customer_id"), "left")
         .join(sp, _c("c.customer_id") == _c("sp.customer_id"), "left")
@@ -275,8 +299,10 @@ __all__ = [
     "customer_feedback_stats",
     "customer_spend",
     "customer_summary",
+    "customer_summary_from",
     "customer_transactions",
     "customer_transactions_from",
+    "feedback_totals",
     "property_summary",
     "property_transactions",
     "transaction_facts",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.operators import silver
+from estate_analytics.operators import gold, silver
 from estate_analytics.plans import refresh
 from estate_analytics.sources.layers import write_parquet
 from estate_analytics.sources.tables import read_table, table_path
@@ -42,7 +42,8 @@ def load_delivery(spark: SparkSession, deals: DataFrame, delivery: str, bronze_r
     tables = refresh.gold_tables(
         read_delivered(spark, gold_root, "transaction_facts"),
         silver.customer_transactions(every_deal, customers, homes),
-        {"deals": every_deal, "homes": homes, "customers": customers, "csat": csat},
+        homes,
+        gold.csat_prop_kpi(csat, every_deal, customers, homes),
     )
     for name, df in tables:
         write_parquet(df, table_path(gold_root, name))

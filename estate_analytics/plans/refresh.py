@@ -92,31 +92,34 @@ def bronze_to_silver(spark: SparkSession, bronze_root: str, silver_root: str) ->
     """Write the six silver tables from the bronze tables; ``table_name, num_rows``.
 
     Both detail tables of deals hold the same joined rows, so the second is taken from
-    the first as stored.
+    the first as stored. The customers' summary reads the surveys as stored with their buyers.
     """
     b = {name: _read(spark, bronze_root, name) for name in RAW_TABLES}
     details_path = table_path(silver_root, "property_transactions")
     write_parquet(silver.property_transactions(b["deals"], b["homes"], b["customers"]), details_path)
+    feedback_path = table_path(silver_root, "customer_feedback")
+    write_parquet(silver.customer_feedback(b["csat"], b["deals"], b["customers"]), feedback_path)
+    feedback = spark.read.parquet(feedback_path)
     tables = [
         ("customer_transactions", silver.customer_transactions_from(spark.read.parquet(details_path))),
-        ("customer_feedback", silver.customer_feedback(b["csat"], b["deals"], b["customers"])),
-        ("customer_summary", silver.customer_summary(b["customers"], b["csat"], b["deals"], b["homes"])),
+        ("customer_summary", silver.customer_summary_from(b["customers"], feedback, b["deals"], b["homes"])),
         ("property_summary", silver.property_summary(b["homes"])),
         ("transaction_summary", silver.transaction_summary(b["deals"], b["homes"])),
     ]
-    written = [("property_transactions", details_path)] + _write_all(spark, tables, silver_root)
+    written = [("property_transactions", details_path), ("customer_feedback", feedback_path)]
+    written += _write_all(spark, tables, silver_root)
     return row_counts(spark, written)
 
 
 def gold_tables(
-    facts: DataFrame, customer_transactions: DataFrame, bronze: dict[str, DataFrame]
+    facts: DataFrame, customer_transactions: DataFrame, homes: DataFrame, csat_prop_kpi: DataFrame
 ) -> list[tuple[str, DataFrame]]:
-    """The four gold KPI tables."""
+    """The four gold KPI tables, of which ``csat_prop_kpi`` is given."""
     return [
         ("monthly_completed_kpis", gold.monthly_completed_kpis(facts)),
         ("revenue_summary_monthly_prop", gold.revenue_summary_monthly_prop(facts)),
-        ("csat_prop_kpi", gold.csat_prop_kpi(bronze["csat"], bronze["deals"], bronze["customers"], bronze["homes"])),
-        ("abandoned_properties", gold.abandoned_properties(customer_transactions, bronze["homes"])),
+        ("csat_prop_kpi", csat_prop_kpi),
+        ("abandoned_properties", gold.abandoned_properties(customer_transactions, homes)),
     ]
 
 
@@ -125,8 +128,8 @@ def silver_to_gold(
 ) -> DataFrame:
     """Write transaction_facts and the four gold KPI tables.
 
-    The facts are stored first and the monthly KPIs read them back, so the deal
-    and home join runs once. The two month-ordered tables are written after a
+    The facts are stored first and the KPIs read them back, so the deal and home join
+    runs once. Surveys come from the silver layer, where they have met their deals. The two month-ordered tables are written after a
     range-partitioned sort, so their files hold the months in order.
     """
     b = {name: _read(spark, bronze_root, name) for name in RAW_TABLES}
@@ -134,7 +137,9 @@ def silver_to_gold(
     write_parquet(silver.transaction_facts(b["deals"], b["homes"]), facts_path)
     facts = spark.read.parquet(facts_path)
     ct = _read(spark, silver_root, "customer_transactions")
-    written = [("transaction_facts", facts_path)] + _write_all(spark, gold_tables(facts, ct, b), gold_root)
+    satisfaction = gold.csat_prop_kpi_from(_read(spark, silver_root, "customer_feedback"), facts, b["customers"])
+    tables = gold_tables(facts, ct, b["homes"], satisfaction)
+    written = [("transaction_facts", facts_path)] + _write_all(spark, tables, gold_root)
     return row_counts(spark, written)
 
 
@@ -228,7 +233,8 @@ def daily_refresh(
         lambda: raw_to_bronze(spark, raw_root, bronze_root))
     run("silver", _existing(spark, bronze_paths, parquet),
         lambda: bronze_to_silver(spark, bronze_root, silver_root))
-    run("gold", _existing(spark, {**bronze_paths, "customer_transactions": silver_paths["customer_transactions"]}, parquet),
+    from_silver = {name: silver_paths[name] for name in ("customer_transactions", "customer_feedback")}
+    run("gold", _existing(spark, bronze_paths | from_silver, parquet),
         lambda: silver_to_gold(spark, bronze_root, silver_root, gold_root))
     run("reports", _existing(spark, gold_paths, parquet),
         lambda: gold_to_reporting(spark, gold_root, reports_root))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
-from estate_analytics.operators import quality
+from estate_analytics.operators import gold, quality, silver
 from estate_analytics.plans import refresh
 from estate_analytics.schemas import RAW_TABLES
 from estate_analytics.sources.csv import large_files, read_csv, read_raw_table, write_csv
@@ -182,6 +182,20 @@ def test_files_too_large_for_one_task_are_named(spark, sf001):
     assert sizes and large_files(spark, f"{raw}/deals", max_bytes=max(sizes)).count() == 0
 
 
+def test_stored_surveys_and_facts_give_the_same_tables(spark, odd):
+    t = {name: read_table(spark, odd, name) for name in RAW_TABLES}
+    feedback = silver.customer_feedback(t["csat"], t["deals"], t["customers"])
+    facts = silver.transaction_facts(t["deals"], t["homes"])
+    assert_same_rows(
+        spark_rows(silver.customer_summary_from(t["customers"], feedback, t["deals"], t["homes"])),
+        spark_rows(silver.customer_summary(t["customers"], t["csat"], t["deals"], t["homes"])),
+    )
+    assert_same_rows(
+        spark_rows(gold.csat_prop_kpi_from(feedback, facts, t["customers"])),
+        spark_rows(gold.csat_prop_kpi(t["csat"], t["deals"], t["customers"], t["homes"])),
+    )
+
+
 def test_random_ids_are_stored_at_half_their_length(spark):
     path = f"{_fresh()}/ids"
     write_parquet(spark.range(0, 50_000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("id")), path)
