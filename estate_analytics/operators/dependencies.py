@@ -18,21 +18,27 @@ DEPENDENCIES = "determinant array<string>, dependent string, num_values bigint,
 Columns = tuple[str, ...]
 
 
-def _agreement(table: DataFrame, sets: list[Columns], one_in: int) -> dict[Columns, dict]:
-    """For each column set: how many values and rows it has, and the columns that differ among rows
-    of one value. Looks at one in ``one_in`` values of each set, and at all rows of those.
+def _agreement(table: DataFrame, open_columns: dict[Columns, set[str]], one_in: int) -> dict[Columns, dict]:
+    """For each column set: how many values and rows it has, and which of its open columns differ
+    among rows of one value. Looks at one in ``one_in`` values of each set, and at all rows of those.
 
     All sets share one scan. Rows of one value are combined before they are shuffled, and one row per
-    column set comes back.
+    column set comes back. A value travels as a hash of 128 bits, and with it only what is open for its set.
     """
+    sets = list(open_columns)
     chosen = []
     for at, columns in enumerate(sets):
-        values = F.array(*[F.col(f"`{c}`").cast("string") for c in columns]).cast("array<string>")
+        # Lengths tell "a", "bc" from "ab", "c", and a null from an empty text.
+        texts = [F.col(f"`{c}`").cast("string") for c in columns]
+        parts = [part for text in texts for part in (F.coalesce(F.length(text), F.lit(-1)).cast("string"), F.coalesce(text, F.lit("")))]
+        value = F.unhex(F.md5(F.concat_ws(":", *parts)))
         drawn = F.pmod(F.xxhash64(F.lit(at), *[F.col(f"`{c}`") for c in columns]), F.lit(one_in)) == 0
-        chosen.append(F.when(drawn | F.lit(not columns), F.struct(F.lit(at).alias("at"), values.alias("value"))))
-    hashed = [F.xxhash64(f"`{c}`").alias(f"h{i}") for i, c in enumerate(table.columns)]
-    rows = table.select(F.explode(F.array(*chosen)).alias("of"), *hashed).where("of is not null")
+        chosen.append(F.when(drawn | F.lit(not columns), F.struct(F.lit(at).alias("at"), value.alias("value"))))
     names = [f"h{i}" for i in range(len(table.columns))]
+    hashed = [F.xxhash64(f"`{c}`").alias(h) for c, h in zip(table.columns, names, strict=True)]
+    rows = table.select(F.explode(F.array(*chosen)).alias("of"), *hashed).where("of is not null")
+    open_in = {h: [at for at, columns in enumerate(sets) if c in open_columns[columns]] for c, h in zip(table.columns, names, strict=True)}
+    rows = rows.select("of", *[F.when(F.col("of.at").isin(ats), F.col(h)).alias(h) for h, ats in open_in.items()])
     per_value = rows.groupBy("of.at", "of.value").agg(
         F.count(F.lit(1)).alias("n"), *[(F.min(h) != F.max(h)).alias(h) for h in names]
     )
@@ -72,7 +78,7 @@ def column_dependencies(table: DataFrame, max_columns: int = 2) -> DataFrame:
         for one_in in (FIRST_LOOK, 1):
             if not open_columns:
                 break
-            seen = _agreement(table, list(open_columns), one_in)
+            seen = _agreement(table, open_columns, one_in)
             if one_in == 1:
                 for columns, rest in open_columns.items():
                     if columns in seen:

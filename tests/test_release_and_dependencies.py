@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from estate_analytics.operators.dependencies import column_dependencies
+from estate_analytics.operators.dependencies import _agreement, column_dependencies
 from estate_analytics.operators.release import MIN_DEALS, hidden_cells, with_totals
 from estate_analytics.plans import jobs, runs
 
@@ -90,3 +90,11 @@ def test_dependencies_of_empty_table_and_delivered_tables(spark, sf001):
     assert column_dependencies(spark.createDataFrame([], "a string, b int")).collect() == []
     found = {(r["table_name"], tuple(r["determinant"]), r["dependent"]) for r in jobs.column_dependencies(spark, sf001).collect()}
     assert ("solicitor_teams", ("solicitor_name",), "team") in found
+
+
+def test_only_open_columns_travel_with_a_value(spark):
+    rows = [("a", "bc", 1, 1), ("ab", "c", 2, 1), ("ab", "c", 3, 2), (None, "x", 4, 1), ("", "x", 5, 1)]
+    table = spark.createDataFrame(rows, "p string, q string, r int, s int")
+    seen = _agreement(table, {("p", "q"): {"s"}, ("p",): {"q", "r"}}, 1)
+    assert seen["p", "q"] == {"num_values": 4, "num_rows": 5, "differ": {"s"}}  # r differs too, but isn't asked for
+    assert seen["p",] == {"num_values": 4, "num_rows": 5, "differ": {"r"}}
