@@ -17,10 +17,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from estate_analytics.functions.keys import fresh_key
 from estate_analytics.functions.text import stripped
 from estate_analytics.session import checkpoint_root
+from estate_analytics.sources.layers import stored
 
 MAX_ROUNDS = 100
 
@@ -72,12 +74,8 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return broken.limit(1).count() == 0
 
 
-def component_labels(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``node, component``: the least node of each node's connected component.
-
-    ``nodes`` has a ``node`` column; ``edges`` has ``u, v`` (undirected; self
-    loops and repeats allowed). Nodes without edges are their own component.
-    """
+def _rounds(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """``node, component`` of every node with an edge: the least node that edges reach."""
     checkpoint_root(spark)
     current = _canonical(edges).checkpoint()
     for _ in range(MAX_ROUNDS):
@@ -87,12 +85,33 @@ def component_labels(spark: SparkSession, nodes: DataFrame, edges: DataFrame) ->
     else:
         raise RuntimeError("connected components did not converge")
     # Converged: every edge joins a node to the least node of its component.
-    labels = _both_ways(current).groupBy(F.col("u").alias("node")).agg(
-        F.least(F.min("v"), F.col("u")).alias("component")
-    )
-    return nodes.select("node").distinct().join(labels, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component")
+    return _both_ways(current).groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.col("u")).alias("component"))
+
+
+def component_labels(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, component``: the least node of each node's connected component.
+
+    ``nodes`` has a ``node`` column; ``edges`` has ``u, v`` (undirected; self
+    loops and repeats allowed), both among the nodes. Nodes without edges are their own
+    component. Text is numbered first: the rounds move their edges many times, and numbers
+    are smaller and are combined without a sort.
+    """
+    names = nodes.select("node").distinct()
+    if not isinstance(names.schema["node"].dataType, StringType):
+        labels = _rounds(spark, edges)
+        return names.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    numbered = stored(names.withColumn("number", F.monotonically_increasing_id()), "graph-nodes")
+
+    def end(c: str) -> DataFrame:
+        return numbered.select(F.col("node").alias(c), F.col("number").alias(f"number_{c}"))
+
+    links = edges.select("u", "v").join(end("u"), "u").join(end("v"), "v")
+    labels = _rounds(spark, links.select(F.col("number_u").alias("u"), F.col("number_v").alias("v")))
+    found = numbered.join(labels.withColumnRenamed("node", "number"), "number", "left").select(
+        "node", F.coalesce("component", "number").alias("group")
     )
+    least = found.groupBy("group").agg(F.min("node").alias("component"))
+    return found.join(least.withColumn("group", fresh_key("group")), "group").select("node", "component")
 
 
 def normalised_email(c: str = "email"):
@@ -138,6 +157,7 @@ def customer_property_components(spark: SparkSession, completed: DataFrame) -> D
         F.concat(F.lit("c:"), "customer_id").alias("u"),
         F.concat(F.lit("p:"), "property_id").alias("v"),
     ).distinct()
+    links = stored(links, "purchases")  # read for the nodes and for the edges
     nodes = links.select(F.col("u").alias("node")).unionByName(links.select(F.col("v").alias("node")))
     labels = component_labels(spark, nodes, links)
     is_customer = F.col("node").startswith("c:")

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from estate_analytics.operators import graph
 from estate_analytics.operators.graph import _large_star, component_labels
 from estate_analytics.operators.state import current_state
 from estate_analytics.plans import jobs
@@ -99,3 +100,19 @@ def test_the_join_at_a_hub_is_split(spark):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_rounds_move_numbers_instead_of_text(spark, monkeypatch):
+    seen = []
+    original = graph._large_star
+
+    def watched(edges):
+        seen.append({f.dataType.typeName() for f in edges.schema})
+        return original(edges)
+
+    monkeypatch.setattr(graph, "_large_star", watched)
+    nodes = spark.createDataFrame([(c,) for c in "abcdef"] + [("a",), (None,)], "node string")
+    edges = spark.createDataFrame([("d", "c"), ("c", "b"), ("b", "d"), ("f", "e"), ("b", "a"), ("e", "e")], "u string, v string")
+    found = dict(component_labels(spark, nodes, edges).collect())
+    assert found == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "e", "f": "e", None: None}
+    assert seen and all(types == {"long"} for types in seen)
