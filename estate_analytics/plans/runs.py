@@ -18,7 +18,7 @@ from estate_analytics.operators import buyers, chains, forecast, graph, league,
 from estate_analytics.plans import deal_state, jobs, pseudonyms, refresh
 from estate_analytics.schemas import ALL_TABLES, DEFAULT_AS_OF
 from estate_analytics.session import new_run_dir
-from estate_analytics.sources.layers import Layout, write_parquet
+from estate_analytics.sources.layers import Layout, stored, write_parquet
 from estate_analytics.sources.tables import load_tables
 
 
@@ -81,8 +81,8 @@ def _publish(spark: SparkSession, layer: str, name: str, df: DataFrame, order_by
     order they were written in, but a scan may read them in any order)."""
     path = Layout(new_run_dir(spark, layer)).table(layer, name)
     write_parquet(df, path)
-    stored = spark.read.parquet(path)
-    return stored.orderBy(*(F.col(c).asc_nulls_first() for c in order_by)) if order_by else stored
+    table = spark.read.parquet(path)
+    return table.orderBy(*(F.col(c).asc_nulls_first() for c in order_by)) if order_by else table
 
 
 def customer_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -181,6 +181,12 @@ def customer_master(spark: SparkSession, root: str) -> DataFrame:
     return _publish(spark, "gold", "customer_master", master)
 
 
+def _deals(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """``columns`` of the mart, stored for a report that reads them more than once. The
+    others are neither moved nor written."""
+    return stored(jobs.deal_mart(spark, root).select(*columns), "deals")
+
+
 def open_deal_forecast(
     spark: SparkSession, root: str, as_of: tuple[dt.date, ...] = (DEFAULT_AS_OF, dt.date(2025, 6, 30))
 ) -> DataFrame:
@@ -192,7 +198,8 @@ def open_deal_forecast(
 
 
 def moving_chains(spark: SparkSession, root: str) -> DataFrame:
-    return chains.moving_chains(spark, deal_mart(spark, root))
+    deals = _deals(spark, root, "transaction_id", "customer_id", "property_id", "status", "closed_date")
+    return chains.moving_chains(spark, deals)
 
 
 def pseudonymised_copy(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:

@@ -98,3 +98,12 @@ def test_only_open_columns_travel_with_a_value(spark):
     seen = _agreement(table, {("p", "q"): {"s"}, ("p",): {"q", "r"}}, 1)
     assert seen["p", "q"] == {"num_values": 4, "num_rows": 5, "differ": {"s"}}  # r differs too, but isn't asked for
     assert seen["p",] == {"num_values": 4, "num_rows": 5, "differ": {"r"}}
+
+
+@pytest.mark.parametrize("report", [runs.moving_chains])
+def test_reports_do_not_write_the_whole_mart(spark, sf001, monkeypatch, report):
+    def whole(*_):
+        raise AssertionError("a report needs a few columns of the mart only")
+
+    monkeypatch.setattr(runs, "deal_mart", whole)
+    assert report(spark, sf001).columns
