@@ -226,4 +226,4 @@ def kpi_change_points(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_release_safe(spark: SparkSession, root: str) -> DataFrame:
     """Publish the release table: once given out, its numbers must not change with a later run."""
-    return _publish(spark, "reports", "kpi_release_safe", release.safe_release(deal_mart(spark, root)))
+    return _publish(spark, "reports", "kpi_release_safe", release.safe_release(jobs.deal_mart(spark, root)))
