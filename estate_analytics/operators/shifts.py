@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from estate_analytics.functions.dates import date_lit, month_label
 from estate_analytics.operators.mart import well_dated
 from estate_analytics.schemas import COMPLETED, DEFAULT_AS_OF
+from estate_analytics.sources.layers import stored
 
 MIN_MONTHS = 3
 SHIFTS = "property_type string, home_region string, month string, level_before double, level_after double, num_months bigint"
@@ -64,7 +65,7 @@ def completion_shifts(mart: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFr
     """
     month = F.trunc("closed_date", "month")
     done = well_dated(mart).where((F.col("status") == COMPLETED) & (F.col("closed_date") <= date_lit(as_of)))
-    counts = done.groupBy("property_type", "home_region", month.alias("on")).agg(F.count(F.lit(1)).alias("n"))
+    counts = stored(done.groupBy("property_type", "home_region", month.alias("on")).agg(F.count(F.lit(1)).alias("n")), "completions")
     first = counts.agg(F.min("on")).first()[0]
     every = F.sequence(F.lit(first).cast("date"), date_lit(as_of.replace(day=1)), F.expr("interval 1 month"))
 

@@ -221,7 +221,7 @@ def distinct_buyers_any_period(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_change_points(spark: SparkSession, root: str) -> DataFrame:
-    return shifts.completion_shifts(deal_mart(spark, root))
+    return shifts.completion_shifts(jobs.deal_mart(spark, root))
 
 
 def kpi_release_safe(spark: SparkSession, root: str) -> DataFrame:
