@@ -191,8 +191,8 @@ def open_deal_forecast(
     spark: SparkSession, root: str, as_of: tuple[dt.date, ...] = (DEFAULT_AS_OF, dt.date(2025, 6, 30))
 ) -> DataFrame:
     """The forecast for the extract date, and one from half a year before, whose months can be
-    compared with what happened. Both read the mart as stored once."""
-    deals = deal_mart(spark, root)
+    compared with what happened. Both read the deals as stored once."""
+    deals = _deals(spark, root, "team", "status", "start_date", "closed_date", "valuation")
     parts = [forecast.open_deal_forecast(deals, day) for day in as_of]
     return functools.reduce(DataFrame.unionByName, parts)
 

@@ -100,7 +100,7 @@ def test_only_open_columns_travel_with_a_value(spark):
     assert seen["p",] == {"num_values": 4, "num_rows": 5, "differ": {"r"}}
 
 
-@pytest.mark.parametrize("report", [runs.moving_chains, runs.kpi_release_safe, runs.kpi_change_points])
+@pytest.mark.parametrize("report", [runs.moving_chains, runs.kpi_change_points, runs.kpi_release_safe, runs.open_deal_forecast])
 def test_reports_do_not_write_the_whole_mart(spark, sf001, monkeypatch, report):
     def whole(*_):
         raise AssertionError("a report needs a few columns of the mart only")
