@@ -156,6 +156,28 @@ def customer_spend(deals: DataFrame, homes: DataFrame) -> DataFrame:
     )
 
 
+def customer_spend_from(property_transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    """:func:`customer_spend` of known customers from stored :func:`property_transactions`,
+    whose deals have met their homes already.
+
+    A deal stands there once for each customers row of its id, so counts and totals are
+    divided by the number of those rows. That leaves no remainder.
+    """
+    sums = property_transactions.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(F.col("valuation").cast(MONEY)).alias("total"),
+        F.count("valuation").alias("n_valued"),
+    )
+    times = F.col("n_customer_rows")
+    total = (F.col("total") / times).cast("decimal(28,2)").cast("double")
+    return sums.join(customer_multiplicity(customers), "customer_id").select(
+        "customer_id",
+        (F.col("n_rows") / times).cast("bigint").alias("num_transactions"),
+        total.alias("total_spent"),
+        F.try_divide(total, F.col("n_valued") / times).alias("avg_spent"),
+    )
+
+
 def _feedback_by_deal_customer(csat: DataFrame, deals: DataFrame) -> DataFrame:
     """Survey rows reaching each deals.customer_id, pre-aggregated before any
     join with customers: count, score sum, non-null score count, fives."""
@@ -245,6 +267,15 @@ def customer_summary_from(
     return _summary(customers, _mean_scores(feedback_totals(customer_feedback)), customer_spend(deals, homes))
 
 
+def customer_summary_from_details(
+    customers: DataFrame, customer_feedback: DataFrame, property_transactions: DataFrame
+) -> DataFrame:
+    """:func:`customer_summary` with the surveys of a stored :func:`customer_feedback` and the
+    deals of a stored :func:`property_transactions`."""
+    spend = customer_spend_from(property_transactions, customers)
+    return _summary(customers, _mean_scores(feedback_totals(customer_feedback)), spend)
+
+
 def _summary(customers: DataFrame, feedback: DataFrame, spend: DataFrame) -> DataFrame:
     c, fs, sp = customers.alias("c"), feedback.alias("fs"), spend.alias("sp")
     return (
@@ -298,8 +329,10 @@ __all__ = [
     "customer_feedback",
     "customer_feedback_stats",
     "customer_spend",
+    "customer_spend_from",
     "customer_summary",
     "customer_summary_from",
+    "customer_summary_from_details",
     "customer_transactions",
     "customer_transactions_from",
     "feedback_totals",

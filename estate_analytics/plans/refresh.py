@@ -92,17 +92,17 @@ def bronze_to_silver(spark: SparkSession, bronze_root: str, silver_root: str) ->
     """Write the six silver tables from the bronze tables; ``table_name, num_rows``.
 
     Both detail tables of deals hold the same joined rows, so the second is taken from
-    the first as stored. The customers' summary reads the surveys as stored with their buyers.
+    the first as stored. The customers' summary reads deals and surveys as stored with their buyers.
     """
     b = {name: _read(spark, bronze_root, name) for name in RAW_TABLES}
     details_path = table_path(silver_root, "property_transactions")
     write_parquet(silver.property_transactions(b["deals"], b["homes"], b["customers"]), details_path)
     feedback_path = table_path(silver_root, "customer_feedback")
     write_parquet(silver.customer_feedback(b["csat"], b["deals"], b["customers"]), feedback_path)
-    feedback = spark.read.parquet(feedback_path)
+    details, feedback = spark.read.parquet(details_path), spark.read.parquet(feedback_path)
     tables = [
-        ("customer_transactions", silver.customer_transactions_from(spark.read.parquet(details_path))),
-        ("customer_summary", silver.customer_summary_from(b["customers"], feedback, b["deals"], b["homes"])),
+        ("customer_transactions", silver.customer_transactions_from(details)),
+        ("customer_summary", silver.customer_summary_from_details(b["customers"], feedback, details)),
         ("property_summary", silver.property_summary(b["homes"])),
         ("transaction_summary", silver.transaction_summary(b["deals"], b["homes"])),
     ]

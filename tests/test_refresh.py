@@ -200,3 +200,26 @@ def test_random_ids_are_stored_at_half_their_length(spark):
     path = f"{_fresh()}/ids"
     write_parquet(spark.range(0, 50_000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("id")), path)
     assert sum(os.path.getsize(f"{path}/{f}") for f in os.listdir(path)) < 50_000 * 32 * 0.7
+
+
+def test_summary_reads_what_customers_spent_from_stored_details(spark, odd, sf001):
+    for source in (odd, sf001):
+        t = {name: read_table(spark, source, name) for name in RAW_TABLES}
+        folder = _fresh()
+        refresh.bronze_to_silver(spark, source, folder)
+        stored = spark.read.parquet(table_path(folder, "customer_summary"))
+        assert_same_rows(spark_rows(stored), spark_rows(silver.customer_summary(t["customers"], t["csat"], t["deals"], t["homes"])))
+
+
+def test_spend_counts_a_deal_once_when_its_buyer_has_several_records(spark):
+    # Made-up rows for the test: one buyer with three records, one home with two.
+    customers = spark.createDataFrame([("a", "A", "a@x")] * 3 + [("b", "B", None)], "customer_id string, full_name string, email string")
+    homes = spark.createDataFrame([("h", 0.1), ("h", 0.2), ("k", None)], "property_id string, valuation double")
+    homes = homes.withColumns({"address": F.lit("1 Road"), "property_type": F.lit("Flat")})
+    deals = spark.createDataFrame([("1", "a", "h"), ("2", "a", "k"), ("3", "b", "k"), ("4", "z", "h"), ("5", None, "h")], "transaction_id string, customer_id string, property_id string")
+    deals = deals.withColumns({c: F.lit(None).cast("string") for c in ("status", "start_date", "completion_date", "solicitor_name")})
+    details = silver.property_transactions(deals, homes, customers)
+    found = silver.customer_spend_from(details, customers)
+    known = silver.customer_spend(deals, homes).where("customer_id in ('a', 'b')")
+    assert_same_rows(spark_rows(found), spark_rows(known))
+    assert ("a", 3, 0.3, 0.15) in spark_rows(found)
