@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from estate_analytics.llm.shared import map_batches
+from estate_analytics.llm.shared import in_blocks, map_batches
 
 #: Clear kinds, in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex")
@@ -162,8 +162,8 @@ def redact_documents(documents: DataFrame) -> DataFrame:
     target = to_arrow_schema(documents.schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = dict(zip(target.names, batch.columns, strict=True))
+        for block in in_blocks(batches):
+            columns = dict(zip(target.names, block.columns, strict=True))
             texts = [redacted(text) for text in columns["text"].to_pylist()]
             columns["text"] = pa.array(texts, target.field("text").type)
             if "n_chars" in columns:

@@ -63,6 +63,8 @@ COMMON_SHARE = 1000
 COMMON_LEAST = 800
 #: Documents whose shingles are counted in one block.
 COUNTED_TOGETHER = 10_000
+#: Texts whose shingles are put into one array.
+TEXTS_TOGETHER = 500
 #: Shingles are told apart by their upper 48 bits where documents meet.
 _KEY_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 #: Marks the entry that carries a document's number of shingles.
@@ -100,13 +102,16 @@ def often_in(texts: pa.Array, least: int, among: np.ndarray | None = None) -> tu
     have each; only those of ``among``, if given.
 
     Texts are read one by one and the keys sorted in place, so little but the keys is in memory.
+    Those of some texts are put together at a time: thousands of small arrays would leave
+    gaps that the worker can't give back.
     """
-    found = []
-    for text in texts:
+
+    def keys_of(text: pa.Scalar) -> np.ndarray:
         keys = np.unique(shingles(text.as_py()) & _KEY_BITS)
-        if among is not None:
-            keys = keys[among[np.minimum(np.searchsorted(among, keys), len(among) - 1)] == keys]
-        found.append(keys)
+        return keys if among is None else keys[among[np.minimum(np.searchsorted(among, keys), len(among) - 1)] == keys]
+
+    starts = range(0, len(texts), TEXTS_TOGETHER)
+    found = [np.concatenate([keys_of(text) for text in texts[start : start + TEXTS_TOGETHER]]) for start in starts]
     keys = np.concatenate(found)
     del found
     keys.sort()

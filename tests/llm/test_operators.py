@@ -25,6 +25,7 @@ from estate_analytics.llm import (
     languages,
     near_duplicates,
     repeats,
+    shared,
     toxicity,
 )
 
@@ -316,3 +317,11 @@ def test_no_range_holds_every_entry_of_a_shared_passage():
     assert sorted([*sent["doc"][:2], *known["doc"]]) == list(range(1000))
     sent, known = repeats.later_windows(found)
     assert sent["doc"].tolist() == [0, 3] and sorted(known["doc"].tolist()) == list(range(1, 1000))
+
+
+def test_texts_are_turned_into_python_objects_a_block_at_a_time():
+    # Made-up texts for the test, in one batch as Spark hands them over.
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(2_500)), "text": ["word " * 400] * 2_500})
+    blocks = list(shared.in_blocks(iter([batch, batch.slice(0, 0)])))
+    assert [b.num_rows for b in blocks] == [1_000, 1_000, 500]
+    assert [k for b in blocks for k in b["doc_id"].to_pylist()] == list(range(2_500))
